@@ -122,32 +122,39 @@ def start_hourly_ranking(
     """Keep hour-and-province totals and the ranking of every hour they touch.
 
     Totals live in Spark state; each batch appends its updated totals to a
-    table partitioned by hour, reads back the current totals of just the hours
-    it touched (partition pruning on the hour), ranks them and overwrites
-    those hours' ranking partitions. A replay rewrites the same partitions.
+    table partitioned by day, reads back the current totals of only the days
+    it touched (the day list is a handful of keys, so the scan is pruned to
+    those partitions), ranks every hour of those days and overwrites just
+    those days' ranking partitions. A replay rewrites the same partitions.
     """
     totals_dir = os.path.join(work_dir, "hour_province_totals")
     ranking_dir = os.path.join(work_dir, "hour_ranking")
     schema = report_schema("hour_province")
+    stored_schema = T.StructType(
+        list(schema.fields)
+        + [T.StructField("batch_id", T.LongType()), T.StructField("day_key", T.StringType())]
+    )
+    day = F.substring("hour_key", 1, 8).alias("day_key")
 
     def rerank(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates.select(*schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+        updates.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"), day).write.mode(
             "append"
-        ).partitionBy("hour_key").parquet(totals_dir)
-        touched = updates.select("hour_key").distinct()
-        stored = spark.read.schema(
-            T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        ).parquet(totals_dir)
+        ).partitionBy("day_key").parquet(totals_dir)
+        days = [r["day_key"] for r in updates.select(day).distinct().collect()]
+        if not days:
+            return
         current = (
-            stored.join(touched, "hour_key", "left_semi")
+            spark.read.schema(stored_schema)
+            .parquet(totals_dir)
+            .where(F.col("day_key").isin(days))
             .groupBy("hour_key", "province")
             .agg(F.max_by(F.struct("orders", "successes"), F.col("batch_id")).alias("_v"))
             .select("hour_key", "province", "_v.orders", "_v.successes")
         )
-        ranked = ranking.rank_provinces(current, k, direction)
+        ranked = ranking.rank_provinces(current, k, direction).withColumn("day_key", day)
         ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "hour_key"
+            "day_key"
         ).parquet(ranking_dir)
 
     return (
@@ -169,6 +176,7 @@ def read_hourly_ranking(spark: SparkSession, work_dir: str) -> DataFrame:
             T.StructField("orders", T.LongType()),
             T.StructField("success_rate", T.DoubleType()),
             T.StructField("hour_key", T.StringType()),
+            T.StructField("day_key", T.StringType()),
         ]
     )
     return spark.read.schema(schema).parquet(os.path.join(work_dir, "hour_ranking")).select(
