@@ -109,10 +109,14 @@ def classify_records(
     )
 
 
-def _fail_on_reject(classified: DataFrame) -> DataFrame:
-    """Fail the job on the first rejected record (the filter keeps the check from being pruned)."""
-    return classified.where(
-        F.when(
+def _fact_filter(on_error: str) -> F.Column:
+    """Keep valid notifications; with ``fail`` a rejected record raises instead.
+
+    In fail mode the check and the selection are one ``CASE`` so the optimizer
+    cannot evaluate a cheaper conjunct first and skip the raise.
+    """
+    if on_error == "fail":
+        return F.when(
             F.col("reject_reason").isNotNull(),
             F.raise_error(
                 F.concat(
@@ -124,8 +128,8 @@ def _fail_on_reject(classified: DataFrame) -> DataFrame:
                     F.col("reject_reason"),
                 )
             ),
-        ).otherwise(F.lit(True))
-    )
+        ).otherwise(F.col("is_notify"))
+    return F.col("is_notify") & F.col("reject_reason").isNull()
 
 
 def fact_details(
@@ -139,8 +143,7 @@ def fact_details(
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    source = _fail_on_reject(classified) if on_error == "fail" else classified
-    facts = source.where(F.col("is_notify") & F.col("reject_reason").isNull()).select(
+    facts = classified.where(_fact_filter(on_error)).select(
         *FACT_COLUMNS[:-1],
         F.col("duration_ms").cast("bigint").alias("duration_ms"),
         F.col("requestId").alias("request_id"),
