@@ -15,6 +15,10 @@ chain assigns the first reason that applies:
 Everything up to here is narrow (no shuffle). Repeated deliveries of a
 position are removed last, on the small fact projection rather than on the raw
 JSON text, so the one shuffle before the reports carries a few short columns.
+Rows delivered at the same (topic, partition, offset) are copies of one
+record, so their projections are identical and a ``distinct`` removes them: a
+hash aggregate, where keeping the first row per key would need sort-based
+aggregation of string buffers.
 """
 
 from __future__ import annotations
@@ -129,7 +133,10 @@ def _fact_filter(on_error: str) -> F.Column:
                 )
             ),
         ).otherwise(F.col("is_notify"))
-    return F.col("is_notify") & F.col("reject_reason").isNull()
+    # One CASE rather than ``is_notify AND reason IS NULL``: a separate
+    # ``is_notify`` conjunct would be pushed below the projection, where it
+    # would parse every record's JSON a second time.
+    return F.when(F.col("reject_reason").isNull(), F.col("is_notify")).otherwise(F.lit(False))
 
 
 def fact_details(
@@ -150,7 +157,7 @@ def fact_details(
         F.col("bussinessRst").alias("result_code"),
         "timestamp",
     )
-    return facts.dropDuplicates(["partition", "offset"]) if dedupe else facts
+    return facts.distinct() if dedupe else facts
 
 
 def recharge_facts(
@@ -175,7 +182,7 @@ def rejected_records(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     rejected = classified.where(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "value", "reject_reason"
     )
-    return rejected.dropDuplicates(["partition", "offset"]) if dedupe else rejected
+    return rejected.distinct() if dedupe else rejected
 
 
 def validate_recharge_records(

@@ -75,7 +75,16 @@ class RechargeInputs:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.details.select(*facts_ops.FACT_COLUMNS)
+        return self.unique_facts(*facts_ops.FACT_COLUMNS[2:])
+
+    def unique_facts(self, *columns: str) -> DataFrame:
+        """Facts projected to ``partition, offset`` plus ``columns``, each position once.
+
+        Projecting before removing repeated deliveries keeps the shuffle that
+        removes them down to the columns a report actually reads.
+        """
+        cols = ["partition", "offset"] + [c for c in columns if c not in ("partition", "offset")]
+        return facts_ops.fact_details(self.classified, dedupe=False).select(*cols).distinct()
 
     @cached_property
     def parsed(self) -> DataFrame:

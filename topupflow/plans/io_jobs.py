@@ -71,7 +71,7 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         inp.log.where(F.col("topic") == inp.topic)
         .select("partition", "offset", "value")
-        .dropDuplicates(["partition", "offset"])
+        .distinct()
         .where(F.col("value").isNotNull())
     )
     folder = os.path.join(work, "messages")

@@ -21,8 +21,13 @@ REPORT_GROUP = "topup-report"
 
 
 def _once(df: DataFrame) -> DataFrame:
-    """Each (partition, offset) once: repeated deliveries of a position are copies."""
-    return df.dropDuplicates(["partition", "offset"])
+    """Each (partition, offset) once.
+
+    Repeated deliveries of a position are copies of one record, so rows of a
+    projection that includes partition and offset are identical and a hash
+    ``distinct`` removes them.
+    """
+    return df.distinct()
 
 
 # --- sources ---------------------------------------------------------------
@@ -114,87 +119,113 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: orders, successful amount, successes, total duration."""
-    return reports.daily_overview(RechargeInputs(spark, data_dir).facts)
+    return reports.daily_overview(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "amount", "success", "duration_ms")
+    )
 
 
 def minute_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute: orders, failures included."""
-    return reports.minute_orders(RechargeInputs(spark, data_dir).facts)
+    return reports.minute_orders(RechargeInputs(spark, data_dir).unique_facts("minute_key"))
 
 
 def hour_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and province: failed recharges, zeros kept."""
-    return reports.hour_province_failures(RechargeInputs(spark, data_dir).facts)
+    return reports.hour_province_failures(
+        RechargeInputs(spark, data_dir).unique_facts("hour_key", "province", "success")
+    )
 
 
 def hour_province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and province: orders, successes, unrounded success fraction."""
-    return reports.hour_province_success_rate(RechargeInputs(spark, data_dir).facts)
+    return reports.hour_province_success_rate(
+        RechargeInputs(spark, data_dir).unique_facts("hour_key", "province", "success")
+    )
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: successful recharges and their amount."""
-    return reports.hourly_revenue(RechargeInputs(spark, data_dir).facts)
+    return reports.hourly_revenue(RechargeInputs(spark, data_dir).unique_facts("hour_key", "success", "amount"))
 
 
 def province_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and province: orders, successes, successful amount."""
-    return reports.province_daily_revenue(RechargeInputs(spark, data_dir).facts)
+    return reports.province_daily_revenue(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "province", "success", "amount")
+    )
 
 
 def daily_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: orders, successes, unrounded success fraction."""
-    return reports.daily_success_rate(RechargeInputs(spark, data_dir).facts)
+    return reports.daily_success_rate(RechargeInputs(spark, data_dir).unique_facts("day_key", "success"))
 
 
 def failure_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and result code: failed recharges."""
-    return reports.failure_code_counts(RechargeInputs(spark, data_dir).details)
+    return reports.failure_code_counts(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "success", "result_code")
+    )
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and amount: successful recharges."""
-    return reports.amount_distribution(RechargeInputs(spark, data_dir).facts)
+    return reports.amount_distribution(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "success", "amount")
+    )
 
 
 def province_hour_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and province: mean and max duration, negative durations."""
-    return reports.province_hour_processing_time(RechargeInputs(spark, data_dir).facts)
+    return reports.province_hour_processing_time(
+        RechargeInputs(spark, data_dir).unique_facts("hour_key", "province", "duration_ms")
+    )
 
 
 def processing_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: approximate 50th, 95th, 99th duration percentiles."""
-    return reports.processing_time_percentiles(RechargeInputs(spark, data_dir).facts)
+    return reports.processing_time_percentiles(
+        RechargeInputs(spark, data_dir).unique_facts("hour_key", "duration_ms")
+    )
 
 
 def distinct_requests_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: orders and approximate distinct request ids."""
-    return reports.distinct_requests_per_day(RechargeInputs(spark, data_dir).details)
+    return reports.distinct_requests_per_day(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "request_id")
+    )
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: facts sent over an hour after their request, and the worst delay."""
-    return reports.late_arrival_report(RechargeInputs(spark, data_dir).details)
+    return reports.late_arrival_report(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "request_id", "timestamp")
+    )
 
 
 def duplicate_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request ids counted on several facts, with their first position."""
-    return reports.duplicate_request_report(RechargeInputs(spark, data_dir).details)
+    return reports.duplicate_request_report(RechargeInputs(spark, data_dir).unique_facts("request_id"))
 
 
 def daily_overview_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily overview counting each request id once."""
-    return reports.daily_overview_dedup(RechargeInputs(spark, data_dir).details)
+    return reports.daily_overview_dedup(
+        RechargeInputs(spark, data_dir).unique_facts(
+            "request_id", "day_key", "amount", "success", "duration_ms"
+        )
+    )
 
 
 def hour_over_hour_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: orders and the change from the calendar hour before."""
-    return reports.hour_over_hour_orders(RechargeInputs(spark, data_dir).facts)
+    return reports.hour_over_hour_orders(RechargeInputs(spark, data_dir).unique_facts("hour_key"))
 
 
 def hour_province_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, successes, failures, amount at hour-province, hour, day and total levels."""
-    return reports.hour_province_rollup(RechargeInputs(spark, data_dir).facts)
+    return reports.hour_province_rollup(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "hour_key", "province", "success", "amount")
+    )
 
 
 def peak_minute_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +240,9 @@ def daily_province_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_recharges_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the five slowest recharges."""
-    return toplists.slowest_recharges_per_day(RechargeInputs(spark, data_dir).facts)
+    return toplists.slowest_recharges_per_day(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "province", "duration_ms")
+    )
 
 
 # --- rankings --------------------------------------------------------------

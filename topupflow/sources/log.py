@@ -22,13 +22,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def topic_records(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of one topic, each (partition, offset) once.
 
-    The topic filter reaches the Parquet scan; repeated deliveries of a
-    position collapse in a map-side-combined aggregate on (partition, offset).
+    The topic filter reaches the Parquet scan. Repeated deliveries of a
+    position are copies of one record, so they collapse in a hash ``distinct``.
     """
     return (
         log.where(F.col("topic") == topic)
         .select("topic", "partition", "offset", "timestamp", "value")
-        .dropDuplicates(["partition", "offset"])
+        .distinct()
     )
 
 
@@ -56,5 +56,5 @@ def resume_from_ledger(
     return (
         joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
         .drop("_start")
-        .dropDuplicates(["partition", "offset"])
+        .distinct()
     )

@@ -89,7 +89,7 @@ def stage_topic_files(
     records = (
         log.where(F.col("topic") == topic)
         .select(*RECORD_COLUMNS)
-        .dropDuplicates(["partition", "offset"])
+        .distinct()
         .repartitionByRange(files, "timestamp", "partition", "offset")
         .sortWithinPartitions("timestamp", "partition", "offset")
     )
