@@ -70,12 +70,14 @@ def classify_records(
     dim: DataFrame,
     topic: str | None = DEFAULT_TOPIC,
     zone: str = "UTC",
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Every record of ``topic`` with its parsed fields, fact columns and ``reject_reason``.
 
     ``is_notify`` marks recharge notifications; a fact is a notification whose
     ``reject_reason`` is null. ``zone`` is the fixed zone both times are read
-    in; durations do not depend on it for any fixed-offset zone.
+    in; durations do not depend on it for any fixed-offset zone. ``dim_rows``
+    is a known upper bound on the dimension's rows (it spares counting it).
     """
     records = log.where(F.col("topic") == topic) if topic else log
     parsed = with_parsed_fields(
@@ -83,7 +85,7 @@ def classify_records(
     ).withColumn("is_notify", is_recharge_notify(F.col("serviceName")))
     # Only notifications need the lookup; other records join on a null key.
     keyed = parsed.withColumn("_code", F.when(F.col("is_notify"), F.col("provinceCode")))
-    looked_up = join_province_lookup(keyed, dim, code_col="_code").drop("_code")
+    looked_up = join_province_lookup(keyed, dim, code_col="_code", dim_rows=dim_rows).drop("_code")
 
     start_ms = request_start_millis(F.col("requestId"), zone)
     end_ms = compact_epoch_millis(F.col("receiveNotifyTime"), zone)

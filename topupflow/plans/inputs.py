@@ -37,7 +37,7 @@ class RechargeInputs:
 
     @cached_property
     def log(self) -> DataFrame:
-        return log.read_log(self.spark, self.path("recharge_log"))
+        return log.spread_if_few_splits(log.read_log(self.spark, self.path("recharge_log")))
 
     @cached_property
     def province_lines(self) -> DataFrame:
@@ -47,6 +47,11 @@ class RechargeInputs:
     def dim(self) -> DataFrame:
         return province.load_province_dim(self.province_lines)
 
+    @cached_property
+    def dim_rows(self) -> int:
+        """Upper bound on the dimension's rows: the province file's line count."""
+        return self.province_lines.count()
+
     @cached_property
     def offset_ledger(self) -> DataFrame:
         return ledger.read_offset_ledger(self.spark, self.path("offset_ledger"))
@@ -67,7 +72,7 @@ class RechargeInputs:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return facts_ops.classify_records(self.log, self.dim, self.topic, self.zone)
+        return facts_ops.classify_records(self.log, self.dim, self.topic, self.zone, self.dim_rows)
 
     @cached_property
     def details(self) -> DataFrame:
