@@ -43,11 +43,13 @@ from topupflow.operators.reports import (
     hour_province_failures,
     hour_province_rollup,
     hour_province_success_rate,
+    hourly_failure_code_share,
     hourly_revenue,
     late_arrival_report,
     minute_orders,
     processing_time_percentiles,
     province_daily_revenue,
+    province_daily_success_trend,
     province_hour_processing_time,
 )
 from topupflow.operators.toplists import (

@@ -8,7 +8,7 @@ cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -244,3 +244,55 @@ def hour_province_rollup(facts: DataFrame) -> DataFrame:
         (F.col("orders") - F.col("successes")).alias("failures"),
         "amount",
     )
+
+
+def province_daily_success_trend(facts: DataFrame) -> DataFrame:
+    """Per province and day: orders, success rate and its change from the calendar day before.
+
+    A province whose rate drops day over day points at a failing payment or
+    notification gateway. Each (province, day) total is also emitted under the
+    next day's key, so one more aggregate lines each day up with the day
+    before without a join. ``prev_success_rate`` and ``change`` are null when
+    the province had no facts the day before.
+    """
+    daily = facts.groupBy("province", "day_key").agg(_orders(), _successes())
+    next_day = F.date_format(F.date_add(F.to_date("day_key", "yyyyMMdd"), 1), "yyyyMMdd")
+    null_long = F.lit(None).cast("bigint")
+    current = daily.select("province", "day_key", "orders", "successes",
+                           null_long.alias("prev_orders"), null_long.alias("prev_successes"))
+    shifted = daily.select("province", next_day.alias("day_key"), null_long.alias("orders"),
+                           null_long.alias("successes"), F.col("orders").alias("prev_orders"),
+                           F.col("successes").alias("prev_successes"))
+    lined = current.unionByName(shifted).groupBy("province", "day_key").agg(
+        F.max("orders").alias("orders"),
+        F.max("successes").alias("successes"),
+        F.max("prev_orders").alias("prev_orders"),
+        F.max("prev_successes").alias("prev_successes"),
+    )
+    rate = F.col("successes") / F.col("orders")
+    prev_rate = F.col("prev_successes") / F.col("prev_orders")
+    return lined.where(F.col("orders").isNotNull()).select(
+        "day_key",
+        "province",
+        F.col("orders").cast("bigint").alias("orders"),
+        rate.alias("success_rate"),
+        prev_rate.alias("prev_success_rate"),
+        (rate - prev_rate).alias("change"),
+    )
+
+
+def hourly_failure_code_share(details: DataFrame) -> DataFrame:
+    """Per hour and result code of failed recharges: failures and their share of the hour's failures.
+
+    Failures are counted per (hour, code) first; the hour total is then a
+    window sum over those few rows per hour, never over raw facts.
+    """
+    counts = (
+        details.where(F.col("success") == 0)
+        .groupBy("hour_key", "result_code")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    hour_total = F.sum("failures").over(Window.partitionBy("hour_key"))
+    return counts.select(
+        "hour_key", "result_code", "failures", (F.col("failures") / hour_total).alias("share")
+    )

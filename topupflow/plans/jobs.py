@@ -245,6 +245,20 @@ def slowest_recharges_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def province_daily_success_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day: success rate and its change from the day before."""
+    return reports.province_daily_success_trend(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "province", "success")
+    )
+
+
+def hourly_failure_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and failure code: failures and their share of the hour's failures."""
+    return reports.hourly_failure_code_share(
+        RechargeInputs(spark, data_dir).unique_facts("hour_key", "success", "result_code")
+    )
+
+
 # --- rankings --------------------------------------------------------------
 
 
