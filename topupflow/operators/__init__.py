@@ -9,6 +9,7 @@ from topupflow.operators.facts import (
     fact_details,
     recharge_facts,
     rejected_records,
+    slim_classification,
     validate_recharge_records,
 )
 from topupflow.operators.lookup import broadcast_if_small, join_province_lookup

@@ -115,6 +115,32 @@ def classify_records(
     )
 
 
+def slim_classification(classified: DataFrame) -> DataFrame:
+    """What facts and the quarantine need from a classification, raw text for rejects only.
+
+    Persisting or checkpointing this instead of the full classification keeps
+    the raw message text (the bulk of the log) out of storage except for the
+    few rejected records the quarantine must show.
+    """
+    return classified.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        "reject_reason",
+        "is_notify",
+        "day_key",
+        "hour_key",
+        "minute_key",
+        "province",
+        "amount",
+        "success",
+        "duration_ms",
+        "requestId",
+        "bussinessRst",
+    )
+
+
 def _fact_filter(on_error: str) -> F.Column:
     """Keep valid notifications; with ``fail`` a rejected record raises instead.
 

@@ -3,9 +3,11 @@
 Records are classified once and the classification is checkpointed to the
 shared checkpoint folder, so the quarantine, counters and ranking each read it
 without re-parsing JSON and a lost executor recomputes nothing upstream of
-it. Counters go to the counter store as one batch; the ranking table gets one
-row per whole hour (replacing that hour's rows); the ledger comes last. A
-rerun with the same ``batch_id`` rewrites the same outputs, never doubling.
+it. The checkpoint keeps raw message text only for rejected records, so it is
+about the size of the facts, not of the log. Counters go to the counter store
+as one batch; the ranking table gets one row per whole hour (replacing that
+hour's rows); the ledger comes last. A rerun with the same ``batch_id``
+rewrites the same outputs, never doubling.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ def run_backfill(
     zone: str = "UTC",
 ) -> CounterStore:
     """Write quarantine, counters, whole-hour rankings and the ledger; return the counter store."""
-    classified = facts.classify_records(log, dim, topic, zone).checkpoint(eager=True)
+    classified = facts.slim_classification(facts.classify_records(log, dim, topic, zone)).checkpoint(
+        eager=True
+    )
     write_batch(facts.rejected_records(classified), outputs.quarantine, batch_id)
 
     fact_rows = facts.fact_details(classified).select(*facts.FACT_COLUMNS)
