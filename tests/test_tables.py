@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as bf
-from topupflow.plans import jobs
+from topupflow.plans import io_jobs, jobs
 from topupflow.plans.sql import oracle_queries
 
 TABLES = ("recharge_log", "province_lines", "offset_ledger", "counter_store", "hour_ranking")
@@ -38,6 +38,10 @@ def duck(data_dir):
 def norm(value):
     if isinstance(value, float):
         return round(value, 9)
+    if isinstance(value, dict):
+        return tuple(norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(norm(v) for v in value)
     if hasattr(value, "timestamp"):
         return value.timestamp()
     return value
@@ -71,12 +75,19 @@ def test_facts_match_brute_force(spark, data_root, name):
     assert spark_dim == dim
 
 
-@pytest.mark.parametrize("name", FOLDERS)
-@pytest.mark.parametrize("query", sorted(oracle_queries()))
+def job(query):
+    """The batch job of that name, else the job that writes (sinks and streams)."""
+    return getattr(jobs, query, None) or getattr(io_jobs, query)
+
+
+CASES = [(q, f) for q in sorted(oracle_queries()) for f in FOLDERS if hasattr(jobs, q) or f == "sf0.01"]
+
+
+@pytest.mark.parametrize("query,name", CASES)
 def test_query_matches_reference_sql(spark, data_root, name, query):
     d = folder(data_root, name)
     rel = duck(d).sql(oracle_queries()[query])
-    df = getattr(jobs, query)(spark, d)
+    df = job(query)(spark, d)
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert bag(df.collect()) == bag(rel.fetchall())
 

@@ -73,4 +73,61 @@ facts AS (
            "timestamp"
     FROM classified
     WHERE is_notify AND reject_reason IS NULL
+),
+ledger_entries AS (
+    SELECT DISTINCT group_id,
+           regexp_extract(field, '^(.*)-([0-9]+)$', 1) AS topic,
+           CAST(regexp_extract(field, '^(.*)-([0-9]+)$', 2) AS INTEGER) AS "partition",
+           CAST(value AS BIGINT) AS next_offset
+    FROM offset_ledger
+),
+stored_counters AS (
+    SELECT hash_key, field,
+           CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN try_cast(trim(value) AS DOUBLE) END AS value
+    FROM (SELECT DISTINCT ON (hash_key, field) hash_key, field, value FROM counter_store)
+),
+counter_rows AS (
+    SELECT day_key AS hash_key, 'count' AS field, count(*)::DOUBLE AS value FROM facts GROUP BY day_key
+    UNION ALL
+    SELECT day_key, 'money', sum(amount)::DOUBLE FROM facts GROUP BY day_key
+    UNION ALL
+    SELECT day_key, 'success', sum(success)::DOUBLE FROM facts GROUP BY day_key
+    UNION ALL
+    SELECT substr(minute_key, 1, 8) || 'minute', minute_key, count(*)::DOUBLE FROM facts GROUP BY minute_key
+    UNION ALL
+    SELECT substr(hour_key, 1, 8) || 'hour', hour_key || province, (count(*) - sum(success))::DOUBLE
+    FROM facts GROUP BY hour_key, province
+),
+top_ranked AS (
+    SELECT hour_key, rank, province, orders, success_rate FROM (
+        SELECT hour_key, province, count(*)::BIGINT AS orders,
+               floor((20 * sum(success) + count(*)) / (2 * count(*)))::BIGINT / 10.0 AS success_rate,
+               row_number() OVER (PARTITION BY hour_key ORDER BY count(*) DESC, province) AS rank
+        FROM facts GROUP BY 1, 2
+    ) WHERE rank <= 10
+),
+wide_rows AS (
+    SELECT CAST(hour_key AS BIGINT) AS hourtime,
+           max(province) FILTER (WHERE rank = 1) AS pro_one,
+           max(success_rate) FILTER (WHERE rank = 1) AS succrate_one,
+           max(province) FILTER (WHERE rank = 2) AS pro_two,
+           max(success_rate) FILTER (WHERE rank = 2) AS succrate_two,
+           max(province) FILTER (WHERE rank = 3) AS pro_three,
+           max(success_rate) FILTER (WHERE rank = 3) AS succrate_three,
+           max(province) FILTER (WHERE rank = 4) AS pro_four,
+           max(success_rate) FILTER (WHERE rank = 4) AS succrate_four,
+           max(province) FILTER (WHERE rank = 5) AS pro_five,
+           max(success_rate) FILTER (WHERE rank = 5) AS succrate_five,
+           max(province) FILTER (WHERE rank = 6) AS pro_six,
+           max(success_rate) FILTER (WHERE rank = 6) AS succrate_six,
+           max(province) FILTER (WHERE rank = 7) AS pro_seven,
+           max(success_rate) FILTER (WHERE rank = 7) AS succrate_seven,
+           max(province) FILTER (WHERE rank = 8) AS pro_eight,
+           max(success_rate) FILTER (WHERE rank = 8) AS succrate_eight,
+           max(province) FILTER (WHERE rank = 9) AS pro_nine,
+           max(success_rate) FILTER (WHERE rank = 9) AS succrate_nine,
+           max(province) FILTER (WHERE rank = 10) AS pro_ten,
+           max(success_rate) FILTER (WHERE rank = 10) AS succrate_ten
+    FROM top_ranked GROUP BY hour_key
 )

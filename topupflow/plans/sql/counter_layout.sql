@@ -1,10 +1 @@
-SELECT day_key AS hash_key, 'count' AS field, count(*)::DOUBLE AS value FROM facts GROUP BY day_key
-UNION ALL
-SELECT day_key, 'money', sum(amount)::DOUBLE FROM facts GROUP BY day_key
-UNION ALL
-SELECT day_key, 'success', sum(success)::DOUBLE FROM facts GROUP BY day_key
-UNION ALL
-SELECT substr(minute_key, 1, 8) || 'minute', minute_key, count(*)::DOUBLE FROM facts GROUP BY minute_key
-UNION ALL
-SELECT substr(hour_key, 1, 8) || 'hour', hour_key || province, (count(*) - sum(success))::DOUBLE
-FROM facts GROUP BY hour_key, province
+SELECT hash_key, field, value FROM counter_rows
