@@ -189,22 +189,25 @@ def daily_overview_dedup(details: DataFrame) -> DataFrame:
 def hour_over_hour_orders(facts: DataFrame) -> DataFrame:
     """Per hour with facts: orders, orders of the calendar hour before, and the change.
 
-    Each hour's count is also emitted under the following hour's key, and one
-    more aggregate lines both up, so no join is needed.
+    Each hourly count is emitted twice by one ``explode``: as the hour's own
+    orders and, under the following hour's key, as that hour's previous
+    orders. A second aggregate lines them up; the facts are read once and no
+    join is needed.
     """
     hourly = facts.groupBy("hour_key").agg(_orders())
     next_hour = F.date_format(
         F.to_timestamp("hour_key", "yyyyMMddHH") + F.expr("INTERVAL 1 HOUR"), "yyyyMMddHH"
     )
-    shifted = hourly.select(
-        next_hour.alias("hour_key"), F.lit(0).cast("bigint").alias("orders"), F.col("orders").alias("prev")
+    zero = F.lit(0).cast("bigint")
+    both = F.array(
+        F.struct(F.col("hour_key").alias("h"), F.col("orders").alias("o"), zero.alias("p")),
+        F.struct(next_hour.alias("h"), zero.alias("o"), F.col("orders").alias("p")),
     )
-    current = hourly.select("hour_key", "orders", F.lit(0).cast("bigint").alias("prev"))
     return (
-        current.unionByName(shifted)
-        .groupBy("hour_key")
-        .agg(F.sum("orders").alias("orders"), F.sum("prev").alias("prev_orders"), F.max(F.col("orders") > 0).alias("_has"))
-        .where("_has")
+        hourly.select(F.explode(both).alias("x"))
+        .groupBy(F.col("x.h").alias("hour_key"))
+        .agg(F.sum("x.o").alias("orders"), F.sum("x.p").alias("prev_orders"))
+        .where(F.col("orders") > 0)
         .select(
             "hour_key",
             F.col("orders").cast("bigint").alias("orders"),
@@ -250,24 +253,30 @@ def province_daily_success_trend(facts: DataFrame) -> DataFrame:
     """Per province and day: orders, success rate and its change from the calendar day before.
 
     A province whose rate drops day over day points at a failing payment or
-    notification gateway. Each (province, day) total is also emitted under the
-    next day's key, so one more aggregate lines each day up with the day
-    before without a join. ``prev_success_rate`` and ``change`` are null when
-    the province had no facts the day before.
+    notification gateway. Each (province, day) total is emitted by one
+    ``explode`` both as itself and, under the next day's key, as that day's
+    previous totals; a second aggregate lines them up without a join.
+    ``prev_success_rate`` and ``change`` are null when the province had no
+    facts the day before.
     """
     daily = facts.groupBy("province", "day_key").agg(_orders(), _successes())
     next_day = F.date_format(F.date_add(F.to_date("day_key", "yyyyMMdd"), 1), "yyyyMMdd")
-    null_long = F.lit(None).cast("bigint")
-    current = daily.select("province", "day_key", "orders", "successes",
-                           null_long.alias("prev_orders"), null_long.alias("prev_successes"))
-    shifted = daily.select("province", next_day.alias("day_key"), null_long.alias("orders"),
-                           null_long.alias("successes"), F.col("orders").alias("prev_orders"),
-                           F.col("successes").alias("prev_successes"))
-    lined = current.unionByName(shifted).groupBy("province", "day_key").agg(
-        F.max("orders").alias("orders"),
-        F.max("successes").alias("successes"),
-        F.max("prev_orders").alias("prev_orders"),
-        F.max("prev_successes").alias("prev_successes"),
+    none = F.lit(None).cast("bigint")
+    both = F.array(
+        F.struct(F.col("day_key").alias("d"), F.col("orders").alias("o"), F.col("successes").alias("s"),
+                 none.alias("po"), none.alias("ps")),
+        F.struct(next_day.alias("d"), none.alias("o"), none.alias("s"),
+                 F.col("orders").alias("po"), F.col("successes").alias("ps")),
+    )
+    lined = (
+        daily.select("province", F.explode(both).alias("x"))
+        .groupBy("province", F.col("x.d").alias("day_key"))
+        .agg(
+            F.max("x.o").alias("orders"),
+            F.max("x.s").alias("successes"),
+            F.max("x.po").alias("prev_orders"),
+            F.max("x.ps").alias("prev_successes"),
+        )
     )
     rate = F.col("successes") / F.col("orders")
     prev_rate = F.col("prev_successes") / F.col("prev_orders")
