@@ -13,7 +13,7 @@ from topupflow.operators.facts import (
     validate_recharge_records,
 )
 from topupflow.operators.lookup import broadcast_if_small, join_province_lookup
-from topupflow.operators.offsets import end_offsets, offset_ledger_update, partition_lag
+from topupflow.operators.offsets import end_offsets, merge_ledger, offset_ledger_update, partition_lag
 from topupflow.operators.ranking import (
     bottom_provinces_per_hour,
     rank_provinces,

@@ -20,19 +20,16 @@ def end_offsets(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFr
     return src.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("until_offset"))
 
 
-def offset_ledger_update(
-    records: DataFrame, parsed_ledger: DataFrame, group_id: str, topic: str = DEFAULT_TOPIC
-) -> DataFrame:
-    """The group's positions after a run over ``records``, merged with its stored ledger.
+def merge_ledger(run_ends: DataFrame, parsed_ledger: DataFrame, group_id: str) -> DataFrame:
+    """A group's stored positions merged with a run's end offsets; the larger wins.
 
-    Per (topic, partition): the larger of the stored next offset and the run's
-    end offset; stored entries the run did not touch keep their value.
+    ``run_ends`` is ``topic, partition, until_offset``. Stored entries the run
+    did not touch keep their value; partitions new to the group are added.
     """
-    run = end_offsets(records, topic)
     stored = parsed_ledger.where(F.col("group_id") == group_id).select(
         "topic", "partition", F.col("next_offset").alias("stored")
     )
-    return run.join(stored, ["topic", "partition"], "full_outer").select(
+    return run_ends.join(stored, ["topic", "partition"], "full_outer").select(
         F.lit(group_id).alias("group_id"),
         "topic",
         "partition",
@@ -40,6 +37,13 @@ def offset_ledger_update(
     )
 
 
+def offset_ledger_update(
+    records: DataFrame, parsed_ledger: DataFrame, group_id: str, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """The group's positions after a run over ``records``, merged with its stored ledger."""
+    return merge_ledger(end_offsets(records, topic), parsed_ledger, group_id)
+
+
 def partition_lag(records: DataFrame, parsed_ledger: DataFrame, group_id: str) -> DataFrame:
     """Per (topic, partition) in the log or the group's ledger: stored offset, end offset, pending.
 

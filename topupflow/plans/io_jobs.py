@@ -34,7 +34,7 @@ from topupflow.sinks.ranking_table import (
 )
 from topupflow.sources.counters import stored_counters
 from topupflow.streaming import totals
-from topupflow.streaming.app import RechargeReportApp, ReportOutputs
+from topupflow.streaming.app import LEDGER_SCHEMA, RechargeReportApp, ReportOutputs
 from topupflow.streaming.handlers import batch_handlers
 from topupflow.streaming.source import file_log_stream, stage_topic_files
 
@@ -80,23 +80,35 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report group's positions after the whole log, merged with its stored ledger."""
+    """The report group's positions after a run over the whole log, merged with its stored ledger.
+
+    The run writes every report first (quarantine, counters, rankings) and the
+    run's end offsets last; the merged ledger is then written and read back.
+    """
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "ledger")
-    merged = offsets.offset_ledger_update(inp.log, inp.parsed_ledger, REPORT_GROUP, inp.topic)
+    outputs = ReportOutputs(os.path.join(work, "out"), derby_url(work), "HOUR_RANKING", DERBY_PROPS)
+    run_backfill(inp.log, inp.dim, outputs, os.path.join(work, "stage"), 0, inp.topic)
+    run_ends = (
+        read_batches(spark, outputs.ledger, LEDGER_SCHEMA)
+        .groupBy("topic", "partition")
+        .agg(F.max("until_offset").alias("until_offset"))
+    )
+    merged = offsets.merge_ledger(run_ends, inp.parsed_ledger, REPORT_GROUP)
     path = os.path.join(work, "offset_ledger")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def counter_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored counters plus the whole log's deltas, applied twice to show a replay adds nothing."""
+    """Stored counters plus the whole log's deltas (applied twice: a replay adds nothing), written back to the store."""
     inp = RechargeInputs(spark, data_dir)
     store = CounterStore(spark, os.path.join(new_work_dir(spark, "counters"), "store"))
     store.initialize(stored_counters(inp.counter_store))
     deltas = counters.counter_layout(inp.facts)
     store.add_batch(deltas, 0)
     store.add_batch(deltas, 0)
+    store.compact()
     return store.read()
 
 
