@@ -65,7 +65,7 @@ def top_provinces_per_hour(rates: DataFrame, k: int = 10) -> DataFrame:
 
 
 def bottom_provinces_per_hour(rates: DataFrame, k: int = 10) -> DataFrame:
-    """The ranking as the original job behaves: fewest orders first, rate unrounded."""
+    """The ascending ranking: the ten provinces with the fewest orders first, rate unrounded."""
     return rank_provinces(rates, k, "bottom")
 
 

@@ -170,7 +170,7 @@ def recharge_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rankings appended per micro-batch and hour, with their batch id, as the original job does."""
+    """Rankings appended once per micro-batch and hour, each row tagged with its batch id."""
     app, outputs = _run_app(spark, data_dir, "batch-ranking")
     return read_ranking_table(spark, outputs.jdbc_url, outputs.ranking_table, DERBY_PROPS, with_batch=True)
 
