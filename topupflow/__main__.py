@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m topupflow", description="Run a recharge analytics job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the stored tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=0, help="show this many result rows")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"topupflow-{args.job}")
     result = found[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
     return 0

@@ -96,7 +96,7 @@ def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     merged = offsets.merge_ledger(run_ends, inp.parsed_ledger, REPORT_GROUP)
     path = os.path.join(work, "offset_ledger")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

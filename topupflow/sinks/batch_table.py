@@ -1,33 +1,78 @@
-"""Parquet tables written one batch partition at a time, safe to replay.
+"""Append-only Parquet tables written one batch at a time, safe to replay.
 
-A batch writes only its own ``batch_id=<n>`` folder, replacing whatever a
-previous attempt of the same batch left there. Replaying a batch therefore
-leaves the table as if it had run once, and readers never see two copies of a
-batch.
+Layout under a table folder::
+
+    data/batch_id=<n>/attempt=<a>/part-*.parquet    rows of one write attempt
+    commits/batch_id=<n>/attempt=<a>/part-*.parquet one row, written after the data
+
+An attempt becomes visible only once its commit row exists, and readers take
+the latest committed attempt of each batch. A batch replayed after a failure
+writes a new attempt, so the table reads as if the batch had run once, a
+half-written attempt is never read, and nothing is ever deleted or
+overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+_COMMIT_SCHEMA = T.StructType([T.StructField("rows_written", T.LongType())])
 
-def batch_partition_path(table_dir: str, batch_id: int) -> str:
-    return os.path.join(table_dir, f"batch_id={int(batch_id)}")
+
+def _attempt_id() -> str:
+    # Sorts by time first, so the latest attempt of a batch compares greatest.
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Replace batch ``batch_id`` of the table at ``table_dir`` with ``df``'s rows."""
-    df.write.mode("overwrite").parquet(batch_partition_path(table_dir, batch_id))
+    """Add ``df``'s rows as a new attempt of batch ``batch_id``; it replaces earlier attempts on read."""
+    attempt = _attempt_id()
+    part = f"batch_id={int(batch_id)}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(os.path.join(table_dir, "data", part))
+    spark = df.sparkSession
+    spark.createDataFrame([(0,)], _COMMIT_SCHEMA).write.mode("errorifexists").parquet(
+        os.path.join(table_dir, "commits", part)
+    )
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All batches of a table with a ``batch_id`` column; empty when nothing was written."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
+        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+        df.schema
+        return df
     except AnalysisException:
+        return None
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Rows of the latest committed attempt of every batch, with a ``batch_id`` column.
+
+    Empty (with the given schema) when nothing was committed. The commit
+    table holds one row per attempt, so choosing attempts is a small
+    aggregate; the data is then filtered by a semi-join on the chosen
+    (batch, attempt) pairs, which adaptive execution broadcasts while the
+    commit list is small.
+    """
+    keys = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    commits = _read_or_none(spark, os.path.join(table_dir, "commits"), T.StructType(list(_COMMIT_SCHEMA.fields) + keys))
+    data = _read_or_none(spark, os.path.join(table_dir, "data"), T.StructType(list(schema.fields) + keys))
+    if commits is None or data is None:
         return spark.createDataFrame([], full)
+    latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return data.join(latest, ["batch_id", "attempt"], "left_semi").select(
+        *schema.fieldNames(), "batch_id"
+    )
+
+
+def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """For each key, the values written by the latest batch that wrote that key."""
+    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -93,7 +93,7 @@ def stage_topic_files(
         .repartitionByRange(files, "timestamp", "partition", "offset")
         .sortWithinPartitions("timestamp", "partition", "offset")
     )
-    writer = records.write.mode("overwrite")
+    writer = records.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(folder)

@@ -9,8 +9,8 @@ state store, so a hot bucket costs no extra shuffle volume.
 
 Every micro-batch's updated totals go to a Parquet table one partition per
 batch (replay-safe); :func:`latest_totals` reads the current value of each key.
-The hourly ranking keeps hour-and-province totals the same way and rewrites
-the ranking of exactly the hours a batch touched.
+The hourly ranking keeps hour-and-province totals the same way and re-ranks
+exactly the days a batch touched.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topupflow.operators import ranking
-from topupflow.sinks.batch_table import read_batches, write_batch
+from topupflow.sinks.batch_table import latest_per_key, read_batches, write_batch
 
 # Key and value columns of each running report.
 REPORTS = {
@@ -104,11 +104,7 @@ def start_running_totals(
 def latest_totals(spark: SparkSession, sink_dir: str, report: str) -> DataFrame:
     """The current total of every key: its row from the latest batch that updated it."""
     keys, values = REPORTS[report]
-    updates = read_batches(spark, sink_dir, report_schema(report))
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return latest_per_key(read_batches(spark, sink_dir, report_schema(report)), list(keys), list(values))
 
 
 def start_hourly_ranking(
@@ -124,8 +120,9 @@ def start_hourly_ranking(
     Totals live in Spark state; each batch appends its updated totals to a
     table partitioned by day, reads back the current totals of only the days
     it touched (the day list is a handful of keys, so the scan is pruned to
-    those partitions), ranks every hour of those days and overwrites just
-    those days' ranking partitions. A replay rewrites the same partitions.
+    those partitions), ranks every hour of those days and records those days'
+    rankings as the batch's output. Readers take each day from the latest
+    batch that ranked it, so a replay supersedes its earlier attempt.
     """
     totals_dir = os.path.join(work_dir, "hour_province_totals")
     ranking_dir = os.path.join(work_dir, "hour_ranking")
@@ -153,9 +150,7 @@ def start_hourly_ranking(
             .select("hour_key", "province", "_v.orders", "_v.successes")
         )
         ranked = ranking.rank_provinces(current, k, direction).withColumn("day_key", day)
-        ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day_key"
-        ).parquet(ranking_dir)
+        write_batch(ranked, ranking_dir, batch_id)
 
     return (
         running_aggregate(facts, "hour_province")
@@ -168,17 +163,22 @@ def start_hourly_ranking(
 
 
 def read_hourly_ranking(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current ranking of every hour kept by :func:`start_hourly_ranking`."""
+    """The current ranking of every hour kept by :func:`start_hourly_ranking`.
+
+    Each day's rows come from the latest batch that re-ranked that day.
+    """
     schema = T.StructType(
         [
+            T.StructField("hour_key", T.StringType()),
             T.StructField("rank", T.LongType()),
             T.StructField("province", T.StringType()),
             T.StructField("orders", T.LongType()),
             T.StructField("success_rate", T.DoubleType()),
-            T.StructField("hour_key", T.StringType()),
             T.StructField("day_key", T.StringType()),
         ]
     )
-    return spark.read.schema(schema).parquet(os.path.join(work_dir, "hour_ranking")).select(
+    batches = read_batches(spark, os.path.join(work_dir, "hour_ranking"), schema)
+    latest = batches.groupBy("day_key").agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(latest, ["day_key", "batch_id"], "left_semi").select(
         "hour_key", "rank", "province", "orders", "success_rate"
     )
