@@ -82,3 +82,22 @@ def test_publish_round_trip_keeps_text(spark, scratch_dir):
     back = read_published(spark, folder)
     assert sorted(r.value for r in back.collect()) == sorted(r.value for r in lines.collect())
     assert back.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_batch_table_reads_latest_committed_attempt(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from topupflow.sinks.batch_table import read_batches, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = os.path.join(scratch_dir, "table")
+    write_batch(spark.createDataFrame([("a", 1)], schema), table, 0)
+    write_batch(spark.createDataFrame([("b", 2)], schema), table, 1)
+    # An attempt that crashed after writing data but before its commit record.
+    spark.createDataFrame([("a", 99)], schema).write.parquet(
+        os.path.join(table, "data", "batch_id=0", "attempt=99999999999999999999-crashed")
+    )
+    assert sorted(tuple(r) for r in read_batches(spark, table, schema).collect()) == [("a", 1, 0), ("b", 2, 1)]
+    write_batch(spark.createDataFrame([("a", 5)], schema), table, 0)
+    assert sorted(tuple(r) for r in read_batches(spark, table, schema).collect()) == [("a", 5, 0), ("b", 2, 1)]
+    assert read_batches(spark, os.path.join(scratch_dir, "none"), schema).count() == 0
