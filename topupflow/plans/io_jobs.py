@@ -170,8 +170,9 @@ def recharge_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rankings appended once per micro-batch and hour, each row tagged with its batch id."""
-    app, outputs = _run_app(spark, data_dir, "batch-ranking")
+    """Per-batch rankings: within each micro-batch, per hour, the ten provinces with the
+    fewest orders (rate unrounded), appended once per batch and hour with the batch id."""
+    app, outputs = _run_app(spark, data_dir, "batch-ranking", direction="bottom")
     return read_ranking_table(spark, outputs.jdbc_url, outputs.ranking_table, DERBY_PROPS, with_batch=True)
 
 
