@@ -3,8 +3,9 @@
 The pattern ``yyyyMMddHHmmssSSS`` has no separators, which Spark's datetime
 parser cannot split reliably, so the text is checked to be exactly 17 digits
 and its fields go to ``try_make_timestamp``. That yields null for any date or
-time that does not exist (month 13, 30 February, hour 24, second 60) instead of
-rolling it over, and it never throws under ANSI mode.
+time that does not exist (month 13, 30 February, hour 24) instead of rolling it
+over, and it never throws under ANSI mode; year 0000 and second 60 are
+rejected explicitly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def compact_timestamp(text: Column, zone: str = "UTC") -> Column:
     """Parse 17 digits ``yyyyMMddHHmmssSSS`` as wall-clock time in ``zone``.
 
     Returns a timestamp, or null unless ``text`` is exactly 17 digits forming a
-    real date-time.
+    real date-time (years 0001 to 9999).
     """
 
     def part(pos: int, n: int) -> Column:
@@ -33,7 +34,10 @@ def compact_timestamp(text: Column, zone: str = "UTC") -> Column:
         seconds.try_cast("decimal(8,6)"),
         F.lit(zone),
     )
-    return F.when(text.rlike("^[0-9]{17}$"), made)
+    # There is no year zero in the calendar (Spark would read 0000 as 1 BC), and
+    # make_timestamp turns second 60 into the next minute; neither is a real value.
+    real = text.rlike("^[0-9]{17}$") & (F.substring(text, 1, 4) != "0000") & (part(13, 2) < 60)
+    return F.when(real, made)
 
 
 def compact_epoch_millis(text: Column, zone: str = "UTC") -> Column:

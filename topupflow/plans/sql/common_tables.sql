@@ -34,11 +34,11 @@ fields AS (
 ),
 timed AS (
     SELECT f.*, d.province,
-           CASE WHEN regexp_full_match(substr(rid, 1, 17), '[0-9]{17}') THEN epoch_ms(try_cast(
+           CASE WHEN regexp_full_match(substr(rid, 1, 17), '[0-9]{17}') AND substr(rid, 1, 4) <> '0000' AND substr(rid, 13, 2) < '60' THEN epoch_ms(try_cast(
                substr(rid, 1, 4) || '-' || substr(rid, 5, 2) || '-' || substr(rid, 7, 2) || ' ' ||
                substr(rid, 9, 2) || ':' || substr(rid, 11, 2) || ':' || substr(rid, 13, 2) || '.' ||
                substr(rid, 15, 3) AS TIMESTAMP)) END AS start_ms,
-           CASE WHEN regexp_full_match(rnt, '[0-9]{17}') THEN epoch_ms(try_cast(
+           CASE WHEN regexp_full_match(rnt, '[0-9]{17}') AND substr(rnt, 1, 4) <> '0000' AND substr(rnt, 13, 2) < '60' THEN epoch_ms(try_cast(
                substr(rnt, 1, 4) || '-' || substr(rnt, 5, 2) || '-' || substr(rnt, 7, 2) || ' ' ||
                substr(rnt, 9, 2) || ':' || substr(rnt, 11, 2) || ':' || substr(rnt, 13, 2) || '.' ||
                substr(rnt, 15, 3) AS TIMESTAMP)) END AS end_ms
