@@ -101,3 +101,53 @@ def test_batch_table_reads_latest_committed_attempt(spark, scratch_dir):
     write_batch(spark.createDataFrame([("a", 5)], schema), table, 0)
     assert sorted(tuple(r) for r in read_batches(spark, table, schema).collect()) == [("a", 5, 0), ("b", 2, 1)]
     assert read_batches(spark, os.path.join(scratch_dir, "none"), schema).count() == 0
+
+
+def recorded(folder):
+    lines = []
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    return lines
+
+
+def test_absolute_counter_push_closes_clients(spark, scratch_dir):
+    import pytest
+
+    from topupflow.sinks.counter_store import write_absolute_counters
+
+    class FileRecordingClient:
+        """A stand-in hash-server client that records calls in a file (made up for the test)."""
+
+        def __init__(self, folder, fail_on=None):
+            import uuid
+
+            self.fail_on = fail_on
+            self.log = open(os.path.join(folder, f"client-{uuid.uuid4().hex}.log"), "a", encoding="utf-8")
+
+        def hset(self, key, field, value):
+            if key == self.fail_on:
+                raise RuntimeError("connection reset")
+            self.log.write(f"hset\t{key}\t{field}\t{value}\n")
+
+        def close(self):
+            self.log.write("close\n")
+            self.log.close()
+
+    counters = spark.createDataFrame(
+        [("d1", "count", 3.0), ("d1", "money", 10.5), ("d1minute", "m", 1.0)], COUNTERS
+    ).repartition(2)
+    ok_dir = os.path.join(scratch_dir, "ok")
+    os.makedirs(ok_dir)
+    write_absolute_counters(counters, lambda: FileRecordingClient(ok_dir))
+    lines = recorded(ok_dir)
+    assert sorted(line for line in lines if line.startswith("hset")) == [
+        "hset\td1\tcount\t3.0", "hset\td1\tmoney\t10.5", "hset\td1minute\tm\t1.0"
+    ]
+    assert lines.count("close") == 2
+
+    bad_dir = os.path.join(scratch_dir, "bad")
+    os.makedirs(bad_dir)
+    with pytest.raises(Exception, match="connection reset"):
+        write_absolute_counters(counters.coalesce(1), lambda: FileRecordingClient(bad_dir, fail_on="d1minute"))
+    assert recorded(bad_dir).count("close") >= 1
