@@ -151,3 +151,25 @@ def test_absolute_counter_push_closes_clients(spark, scratch_dir):
     with pytest.raises(Exception, match="connection reset"):
         write_absolute_counters(counters.coalesce(1), lambda: FileRecordingClient(bad_dir, fail_on="d1minute"))
     assert recorded(bad_dir).count("close") >= 1
+
+
+def test_latest_per_key_snapshots_keep_results(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from topupflow.sinks.batch_table import compact_latest_per_key, read_latest_per_key, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = os.path.join(scratch_dir, "totals")
+
+    def latest():
+        return sorted(tuple(r) for r in read_latest_per_key(spark, table, schema, ["k"], ["v"]).collect())
+
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
+    before = latest()
+    compact_latest_per_key(spark, table, schema, ["k"], ["v"])
+    assert latest() == before == [("a", 2), ("b", 1)]
+    write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), table, 2)
+    compact_latest_per_key(spark, table, schema, ["k"], ["v"])
+    write_batch(spark.createDataFrame([("a", 9)], schema), table, 3)
+    assert latest() == [("a", 9), ("b", 7), ("c", 1)]

@@ -42,12 +42,16 @@ def test_daily_totals_survive_a_restart(spark, small, scratch_dir):
     sink, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
 
     stage_topic_files(early, os.path.join(topic, "part-a"), files=2)
-    q = totals.start_running_totals(stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END)
+    q = totals.start_running_totals(
+        stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END, compact_every=1
+    )
     q.awaitTermination()
     first = totals.latest_totals(spark, sink, "daily").count()
 
     stage_topic_files(late, os.path.join(topic, "part-b"), files=2)
-    q = totals.start_running_totals(stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END)
+    q = totals.start_running_totals(
+        stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END, compact_every=1
+    )
     q.awaitTermination()
     got = rows(totals.latest_totals(spark, sink, "daily"), "day_key", "orders", "amount", "successes")
     expect = rows(reports.daily_overview(inp.facts), "day_key", "orders", "amount", "successes")

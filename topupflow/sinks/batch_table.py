@@ -76,3 +76,35 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
     """For each key, the values written by the latest batch that wrote that key."""
     latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_latest_per_key(
+    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], values: list[str]
+) -> DataFrame:
+    """Latest values per key of a batch table, starting from its newest snapshot.
+
+    Snapshots (see :func:`compact_latest_per_key`) live in a sibling batch
+    table ``<table_dir>/snapshots`` keyed by the last batch they cover; only
+    batches after the newest snapshot are read besides it, so reads stay
+    proportional to the number of keys rather than to the number of batches.
+    """
+    snapshots = read_batches(spark, os.path.join(table_dir, "snapshots"), schema)
+    upto = snapshots.agg(F.max("batch_id")).first()[0]
+    batches = read_batches(spark, table_dir, schema)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") > upto).unionByName(
+            snapshots.where(F.col("batch_id") == upto)
+        )
+    return latest_per_key(batches, keys, values)
+
+
+def compact_latest_per_key(
+    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], values: list[str]
+) -> None:
+    """Write the current latest values as a snapshot covering every batch so far."""
+    last = read_batches(spark, table_dir, schema).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    current = read_latest_per_key(spark, table_dir, schema, keys, values)
+    # Cut the lineage: the snapshot must not depend on the files it summarizes.
+    write_batch(current.checkpoint(eager=True), os.path.join(table_dir, "snapshots"), int(last))

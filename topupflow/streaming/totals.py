@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topupflow.operators import ranking
-from topupflow.sinks.batch_table import latest_per_key, read_batches, write_batch
+from topupflow.sinks.batch_table import compact_latest_per_key, read_batches, read_latest_per_key, write_batch
 
 # Key and value columns of each running report.
 REPORTS = {
@@ -78,16 +78,22 @@ def start_running_totals(
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Start a query that keeps ``report`` totals and writes each batch's updates to ``sink_dir``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every 10
-    seconds). The query resumes from ``checkpoint_dir`` after a stop.
+    seconds). The query resumes from ``checkpoint_dir`` after a stop. Every
+    ``compact_every`` batches the sink's current totals are written as a
+    snapshot, so reading it never scans more than that many batches.
     """
     columns = [f.name for f in report_schema(report).fields]
+    keys, values = REPORTS[report]
 
     def write_updates(updates: DataFrame, batch_id: int) -> None:
         write_batch(updates.select(*columns), sink_dir, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_latest_per_key(updates.sparkSession, sink_dir, report_schema(report), list(keys), list(values))
 
     writer = (
         running_aggregate(facts, report)
@@ -104,7 +110,7 @@ def start_running_totals(
 def latest_totals(spark: SparkSession, sink_dir: str, report: str) -> DataFrame:
     """The current total of every key: its row from the latest batch that updated it."""
     keys, values = REPORTS[report]
-    return latest_per_key(read_batches(spark, sink_dir, report_schema(report)), list(keys), list(values))
+    return read_latest_per_key(spark, sink_dir, report_schema(report), list(keys), list(values))
 
 
 def start_hourly_ranking(
