@@ -95,7 +95,7 @@ def test_replayed_batch_changes_nothing(spark, small, scratch_dir):
     inp = RechargeInputs(spark, small)
     outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true",
                             "HOUR_RANKING", DERBY)
-    app = RechargeReportApp(inp.dim, outputs)
+    app = RechargeReportApp(inp.dim, outputs, compact_every=1)
     first = inp.log.where(F.col("partition") < 6)
     second = inp.log.where(F.col("partition") >= 6)
     app.process_batch(first, 0)
