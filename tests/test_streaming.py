@@ -58,6 +58,28 @@ def test_daily_totals_survive_a_restart(spark, small, scratch_dir):
     assert first > 0 and got == expect
 
 
+def test_hourly_ranking_compacts_and_survives_a_restart(spark, small, scratch_dir):
+    inp = RechargeInputs(spark, small)
+    split = inp.log.agg(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
+    topic = os.path.join(scratch_dir, "topic")
+    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    cols = ("hour_key", "rank", "province", "orders", "success_rate")
+
+    def run():
+        q = totals.start_hourly_ranking(
+            stream_facts(file_log_stream(spark, topic + "/*"), inp), state, ckpt, trigger=RUN_TO_END, compact_every=2
+        )
+        q.awaitTermination()
+
+    stage_topic_files(inp.log.where(F.unix_millis("timestamp") <= split), os.path.join(topic, "part-a"), files=3)
+    run()
+    stage_topic_files(inp.log.where(F.unix_millis("timestamp") > split), os.path.join(topic, "part-b"), files=3)
+    run()
+    assert os.path.isdir(os.path.join(state, "hour_ranking", "snapshots"))
+    got = rows(totals.read_hourly_ranking(spark, state), *cols)
+    assert got == rows(jobs.top_provinces_per_hour(spark, small), *cols)
+
+
 @pytest.mark.parametrize(
     "job,batch,cols",
     [

@@ -10,7 +10,7 @@ state store, so a hot bucket costs no extra shuffle volume.
 Every micro-batch's updated totals go to a Parquet table one partition per
 batch (replay-safe); :func:`latest_totals` reads the current value of each key.
 The hourly ranking keeps hour-and-province totals the same way and re-ranks
-exactly the days a batch touched.
+exactly the hours a batch touched.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topupflow.operators import ranking
-from topupflow.sinks.batch_table import compact_latest_per_key, read_batches, read_latest_per_key, write_batch
+from topupflow.sinks.batch_table import compact_latest_per_key, read_latest_per_key, write_batch
 
 # Key and value columns of each running report.
 REPORTS = {
@@ -34,6 +34,19 @@ REPORTS = {
     "hour_province": (("hour_key", "province"), ("orders", "successes")),
 }
 
+# The hourly ranking's stored rows, and their key and value columns.
+HOURLY_RANKING_SCHEMA = T.StructType(
+    [
+        T.StructField("hour_key", T.StringType()),
+        T.StructField("rank", T.LongType()),
+        T.StructField("province", T.StringType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("success_rate", T.DoubleType()),
+    ]
+)
+RANKING_KEYS = ("hour_key", "rank")
+RANKING_VALUES = ("province", "orders", "success_rate")
+
 _TYPES = {
     "day_key": T.StringType(),
     "minute_key": T.StringType(),
@@ -120,43 +133,47 @@ def start_hourly_ranking(
     k: int = 10,
     direction: str = "top",
     trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Keep hour-and-province totals and the ranking of every hour they touch.
 
-    Totals live in Spark state; each batch appends its updated totals to a
-    table partitioned by day, reads back the current totals of only the days
-    it touched (the day list is a handful of keys, so the scan is pruned to
-    those partitions), ranks every hour of those days and records those days'
-    rankings as the batch's output. Readers take each day from the latest
-    batch that ranked it, so a replay supersedes its earlier attempt.
+    Totals live in Spark state. Each batch appends its updated totals to a
+    table laid out one folder per hour, reads back only the folders of the
+    hours it touched (a handful of keys per batch), ranks those hours and
+    records their rankings as the batch's output. Reading an hour costs the
+    batches that updated that hour, never the whole history.
+
+    The ranking output is a batch table keyed by ``(hour_key, rank)``: an
+    hour's set of provinces only grows, so once a rank is filled it stays
+    filled and the latest batch that ranked an hour rewrote every rank it
+    has. That makes the latest row per key exact, so the table is compacted
+    into snapshots every ``compact_every`` batches like the other sinks.
     """
     totals_dir = os.path.join(work_dir, "hour_province_totals")
     ranking_dir = os.path.join(work_dir, "hour_ranking")
     schema = report_schema("hour_province")
-    stored_schema = T.StructType(
-        list(schema.fields)
-        + [T.StructField("batch_id", T.LongType()), T.StructField("day_key", T.StringType())]
-    )
-    day = F.substring("hour_key", 1, 8).alias("day_key")
+    stored_schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
     def rerank(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"), day).write.mode(
+        updates.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
             "append"
-        ).partitionBy("day_key").parquet(totals_dir)
-        days = [r["day_key"] for r in updates.select(day).distinct().collect()]
-        if not days:
+        ).partitionBy("hour_key").parquet(totals_dir)
+        hours = [r["hour_key"] for r in updates.select("hour_key").distinct().collect()]
+        if not hours:
             return
+        touched = [os.path.join(totals_dir, f"hour_key={h}") for h in hours]
         current = (
             spark.read.schema(stored_schema)
-            .parquet(totals_dir)
-            .where(F.col("day_key").isin(days))
+            .option("basePath", totals_dir)
+            .parquet(*touched)
             .groupBy("hour_key", "province")
             .agg(F.max_by(F.struct("orders", "successes"), F.col("batch_id")).alias("_v"))
             .select("hour_key", "province", "_v.orders", "_v.successes")
         )
-        ranked = ranking.rank_provinces(current, k, direction).withColumn("day_key", day)
-        write_batch(ranked, ranking_dir, batch_id)
+        write_batch(ranking.rank_provinces(current, k, direction), ranking_dir, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_latest_per_key(spark, ranking_dir, HOURLY_RANKING_SCHEMA, list(RANKING_KEYS), list(RANKING_VALUES))
 
     return (
         running_aggregate(facts, "hour_province")
@@ -171,20 +188,12 @@ def start_hourly_ranking(
 def read_hourly_ranking(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current ranking of every hour kept by :func:`start_hourly_ranking`.
 
-    Each day's rows come from the latest batch that re-ranked that day.
+    Each rank of an hour comes from the latest batch that ranked that hour.
     """
-    schema = T.StructType(
-        [
-            T.StructField("hour_key", T.StringType()),
-            T.StructField("rank", T.LongType()),
-            T.StructField("province", T.StringType()),
-            T.StructField("orders", T.LongType()),
-            T.StructField("success_rate", T.DoubleType()),
-            T.StructField("day_key", T.StringType()),
-        ]
-    )
-    batches = read_batches(spark, os.path.join(work_dir, "hour_ranking"), schema)
-    latest = batches.groupBy("day_key").agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(latest, ["day_key", "batch_id"], "left_semi").select(
-        "hour_key", "rank", "province", "orders", "success_rate"
-    )
+    return read_latest_per_key(
+        spark,
+        os.path.join(work_dir, "hour_ranking"),
+        HOURLY_RANKING_SCHEMA,
+        list(RANKING_KEYS),
+        list(RANKING_VALUES),
+    ).select("hour_key", "rank", "province", "orders", "success_rate")
