@@ -128,6 +128,9 @@ def test_replayed_batch_changes_nothing(spark, small, scratch_dir):
     assert rows(app.counters(), "hash_key", "field", "value") == expect
     assert spark.read.jdbc(outputs.jdbc_url, outputs.ranking_table, properties=DERBY).count() == ranking_rows
     assert expect == rows(counters.counter_layout(inp.facts), "hash_key", "field", "value")
+    assert os.path.isdir(os.path.join(outputs.ledger, "snapshots"))
+    ledger = rows(app.ledger(), "topic", "partition", "until_offset")
+    assert ledger == rows(offsets.end_offsets(inp.log), "topic", "partition", "until_offset")
 
 
 def test_batch_ranking_has_one_ranking_per_hour_and_batch(spark, small):

@@ -88,14 +88,28 @@ def read_latest_per_key(
     batches after the newest snapshot are read besides it, so reads stay
     proportional to the number of keys rather than to the number of batches.
     """
+    return latest_per_key(read_since_snapshot(spark, table_dir, schema), keys, values)
+
+
+def read_since_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot's rows plus the batches written after it (all batches if none).
+
+    A snapshot in ``<table_dir>/snapshots`` is stored as the last batch it
+    covers, so combining these rows gives the same answer as all batches for
+    any combination that is safe to repeat (latest per key, maximum).
+    """
     snapshots = read_batches(spark, os.path.join(table_dir, "snapshots"), schema)
     upto = snapshots.agg(F.max("batch_id")).first()[0]
     batches = read_batches(spark, table_dir, schema)
-    if upto is not None:
-        batches = batches.where(F.col("batch_id") > upto).unionByName(
-            snapshots.where(F.col("batch_id") == upto)
-        )
-    return latest_per_key(batches, keys, values)
+    if upto is None:
+        return batches
+    return batches.where(F.col("batch_id") > upto).unionByName(snapshots.where(F.col("batch_id") == upto))
+
+
+def write_snapshot(current: DataFrame, table_dir: str, last_batch: int) -> None:
+    """Store ``current`` as the snapshot covering batches up to ``last_batch``."""
+    # Cut the lineage: the snapshot must not depend on the files it summarizes.
+    write_batch(current.checkpoint(eager=True), os.path.join(table_dir, "snapshots"), int(last_batch))
 
 
 def compact_latest_per_key(
@@ -105,6 +119,4 @@ def compact_latest_per_key(
     last = read_batches(spark, table_dir, schema).agg(F.max("batch_id")).first()[0]
     if last is None:
         return
-    current = read_latest_per_key(spark, table_dir, schema, keys, values)
-    # Cut the lineage: the snapshot must not depend on the files it summarizes.
-    write_batch(current.checkpoint(eager=True), os.path.join(table_dir, "snapshots"), int(last))
+    write_snapshot(read_latest_per_key(spark, table_dir, schema, keys, values), table_dir, int(last))
