@@ -7,12 +7,18 @@ reads its whole tables, and returns one result.
 from __future__ import annotations
 
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.llm.bpe import tokenizer_file
 from topupflow.llm.bpe_codec import round_trip
+from topupflow.llm.fingerprints import compare_in_order
+from topupflow.llm.licences import scan_licences
 from topupflow.llm.line_dedup import drop_shared_lines
+from topupflow.llm.pseudonyms import pseudonymise
 from topupflow.llm.quality import fit_quality, score_quality, text_statistics
 from topupflow.llm.token_counts import count_tokens
 from topupflow.session import new_work_dir, table_path
@@ -27,6 +33,26 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, if any."""
+    return scan_licences(_table(spark, data_dir, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, compared with each other and the next document."""
+    return compare_in_order(_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format.
+
+    The key comes from the environment variable PSEUDONYM_KEY; without one a fresh key
+    links values within this run only.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    return pseudonymise(_table(spark, data_dir, "documents"), key)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, as digests."""
     return round_trip(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
