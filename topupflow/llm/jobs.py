@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from topupflow.llm.bpe import tokenizer_file
 from topupflow.llm.bpe_codec import round_trip
+from topupflow.llm.decontamination import find_leaks
 from topupflow.llm.fingerprints import compare_in_order
 from topupflow.llm.licences import scan_licences
 from topupflow.llm.line_dedup import drop_shared_lines
+from topupflow.llm.near_duplicates import near_duplicate_classes
 from topupflow.llm.pseudonyms import pseudonymise
 from topupflow.llm.quality import fit_quality, score_quality, text_statistics
 from topupflow.llm.token_counts import count_tokens
@@ -38,6 +40,16 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, compared with each other and the next document."""
     return compare_in_order(_table(spark, data_dir, "documents"))
