@@ -116,7 +116,8 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     """Encode every text: the id column and ``token_ids``, the ids as little-endian 32-bit integers in one binary value.
 
     ``ranks`` is the path of a file of token ranks, readable on every executor. Null and
-    empty texts have an empty value. One row comes out for each row that goes in.
+    empty texts have an empty value. One row comes out for each row that goes in. Every
+    text is decoded again in its task, and the job fails if a byte differs.
     """
     classes = _classes()
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("token_ids", T.BinaryType())])
@@ -124,7 +125,10 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks, classes)
         for part in slices(batches):
-            ids = codec.encode(part.column(1).fill_null("").to_pylist())
+            texts = part.column(1).fill_null("").to_pylist()
+            ids = codec.encode(texts)
+            if any(codec.decode(i) != t.encode() for i, t in zip(ids, texts, strict=True)):
+                raise ValueError("a text differs from what its tokens decode to")
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=schema.names)
 
     return docs.select(id_col, F.col(text_col).cast("string").alias("text")).mapInArrow(run, schema)

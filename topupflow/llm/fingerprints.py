@@ -24,7 +24,7 @@ from topupflow.llm.texts import mix, slices, span_hashes, utf8, words
 #: Cells of a fingerprint, in three equal parts; each digest is in one cell of each part.
 CELLS = 36
 #: One word in so many ends a paragraph, besides the last of each line.
-WORDS_PER_PARAGRAPH = 8
+WORDS_PER_PARAGRAPH = 4
 
 
 def paragraphs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,7 @@ from topupflow.llm.fingerprints import compare_in_order
 from topupflow.llm.licences import scan_licences
 from topupflow.llm.line_dedup import drop_shared_lines
 from topupflow.llm.near_duplicates import near_duplicate_classes
+from topupflow.llm.passages import remove_repeated_passages
 from topupflow.llm.pseudonyms import pseudonymise
 from topupflow.llm.quality import fit_quality, score_quality, text_statistics
 from topupflow.llm.token_counts import count_tokens
@@ -50,6 +51,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    kept = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, compared with each other and the next document."""
     return compare_in_order(_table(spark, data_dir, "documents"))
@@ -82,17 +89,18 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
-def scored_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc``, ``score`` and ``held_out`` for every row of ``docs``.
+def scored_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, key_col: str = "doc_id") -> DataFrame:
+    """``doc`` (the column ``key_col``), ``score`` and ``held_out`` for every row of ``docs``.
 
     Learns from labelled documents, except for the quarter set aside to judge the scores.
     """
     work = new_work_dir(spark, "quality") + "/statistics"
-    text_statistics(docs).write.parquet(work)  # read by the fit and by the scoring
+    text_statistics(docs, key_col).write.parquet(work)  # read by the fit and by the scoring
     stats = spark.read.parquet(work)
-    held_out = F.crc32(F.col("doc").cast("string").cast("binary")) % 4 == 2
-    labelled = labels.select(F.col("doc_id").alias("doc"), F.col("quality").alias("label"))
-    model = fit_quality(stats.where(~held_out).join(labelled, "doc"))
+    doc_id = F.col("doc" if key_col == "doc_id" else "doc.doc_id")
+    held_out = F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+    labelled = labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label"))
+    model = fit_quality(stats.where(~held_out).join(labelled, doc_id == F.col("labelled_id")))
     return score_quality(stats, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
 
 
