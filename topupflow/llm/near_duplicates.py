@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,34 +138,30 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     texts = spark.read.parquet(f"{work}/texts")
 
     # One row for each distinct text; its digest stands for it from here on.
-    distinct = texts.groupBy("digest").agg(F.first("signature").alias("signature"), F.first("bands").alias("bands")).where(F.length("signature") > 0)
-    members = distinct.select("digest", "signature", F.explode("bands").alias("band"))
-    orders = [F.min_by(F.struct("digest", "signature"), F.xxhash64("digest", F.lit(i))) for i in range(HUBS)]
+    distinct = texts.where(F.length("shingles") > 0).groupBy("digest")
+    members = distinct.agg(F.first("bands").alias("bands")).select("digest", F.explode("bands").alias("band"))
+    orders = [F.min_by("digest", F.xxhash64("digest", F.lit(i))) for i in range(HUBS)]
     groups = members.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("hubs"), F.count("*").alias("size")).where("size > 1").select("band", F.explode("hubs").alias("hub"))
+    pairs = members.join(groups, "band").where("digest != hub").select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
+
+    def with_texts(pairs: DataFrame, column: str) -> DataFrame:
+        """The pairs with a column of both texts, as ``x`` and ``y``."""
+        of = distinct.agg(F.first(column).alias("x"))
+        return pairs.join(of.withColumnRenamed("digest", "a"), "a").join(of.select(F.col("digest").alias("b"), F.col("x").alias("y")), "b")
 
     @F.pandas_udf("int")
-    def agreeing(a, b):
-        both = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, PLACES) for x in (a, b)]
-        return type(a)((both[0] == both[1]).sum(axis=1))
-
-    pairs = (
-        members.join(groups, "band")
-        .where("digest != hub.digest")
-        .select(F.least("digest", "hub.digest").alias("a"), F.greatest("digest", "hub.digest").alias("b"), F.when(F.col("digest") < F.col("hub.digest"), F.struct(F.col("signature").alias("x"), F.col("hub.signature").alias("y"))).otherwise(F.struct(F.col("hub.signature").alias("x"), F.col("signature").alias("y"))).alias("s"))
-        .groupBy("a", "b")
-        .agg(F.first("s").alias("s"))
-        .where(agreeing("s.x", "s.y") >= LEAST_AGREEING)
-        .select("a", "b")
-    )
-    sets = texts.groupBy("digest").agg(F.first("shingles").alias("shingles"))
+    def agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(column), np.uint8).reshape(-1, PLACES) for column in (a, b))
+        return pd.Series((x == y).sum(axis=1))
+
+    likely = with_texts(pairs, "signature").where(agreeing("x", "y") >= LEAST_AGREEING).select("a", "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [probability_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    compared = pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("y")), "b")
-    links = compared.select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
+    links = with_texts(likely, "shingles").select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
     found = connected_components(links)
 
     by_text = texts.select("doc", "digest").join(found.withColumnRenamed("node", "digest"), "digest", "left").select("doc", F.coalesce("component", "digest").alias("class"))
