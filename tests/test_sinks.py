@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from topupflow.schemas import RANKING_COLUMNS, RANKING_TABLE_SCHEMA
@@ -68,12 +70,27 @@ def test_ranking_table_upsert_replaces_hours(spark, scratch_dir):
     )
     create_ranking_table(existing, url, "HOUR_RANKING", DERBY)
     new = spark.createDataFrame([wide_row(2026030101, ("D", 1.0))], RANKING_TABLE_SCHEMA)
-    upsert_ranking_rows(new, url, "HOUR_RANKING", os.path.join(scratch_dir, "s1"), DERBY)
-    upsert_ranking_rows(new, url, "HOUR_RANKING", os.path.join(scratch_dir, "s2"), DERBY)
+    upsert_ranking_rows(new, url, "HOUR_RANKING", DERBY)
+    upsert_ranking_rows(new, url, "HOUR_RANKING", DERBY)
     rows = sorted((r.hourtime, r.pro_one) for r in read_ranking_table(spark, url, "HOUR_RANKING", DERBY).collect())
     assert rows == [(2026030100, "A"), (2026030100, "A"), (2026030101, "D")]
 
 
+def test_ranking_upsert_survives_a_failed_attempt_and_takes_another(spark, scratch_dir):
+    url = f"jdbc:derby:{scratch_dir}/db3;create=true"
+    stored = lambda: sorted((r.hourtime, r.pro_one) for r in read_ranking_table(spark, url, "HOUR_RANKING", DERBY).collect())
+    first = spark.createDataFrame([wide_row(2026030100, ("A", 0.5)), wide_row(2026030101, ("C", 0.1))], RANKING_TABLE_SCHEMA)
+    upsert_ranking_rows(first, url, "HOUR_RANKING", DERBY)  # creates the table
+    new = spark.createDataFrame([wide_row(2026030101, ("D", 1.0))], RANKING_TABLE_SCHEMA)
+    broken = new.withColumn("pro_one", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        upsert_ranking_rows(broken, url, "HOUR_RANKING", DERBY)
+    assert stored() == [(2026030100, "A"), (2026030101, "C")]
+    upsert_ranking_rows(new, url, "HOUR_RANKING", DERBY)
+    upsert_ranking_rows(spark.createDataFrame([wide_row(2026030102, ("E", 1.0))], RANKING_TABLE_SCHEMA), url, "HOUR_RANKING", DERBY)
+    assert stored() == [(2026030100, "A"), (2026030101, "D"), (2026030102, "E")]
+
+
 def test_publish_round_trip_keeps_text(spark, scratch_dir):
     # Invented lines, including empty text and invalid JSON; equal lines stay separate.
     lines = spark.createDataFrame([("{\"a\":1}",), ("",), ("{bad",), ("{\"a\":1}",)], "value string")

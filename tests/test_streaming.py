@@ -41,14 +41,14 @@ def test_daily_totals_survive_a_restart(spark, small, scratch_dir):
     topic = os.path.join(scratch_dir, "topic")
     sink, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
 
-    stage_topic_files(early, os.path.join(topic, "part-a"), files=2)
+    stage_topic_files(early, os.path.join(topic, "part-a"), max_records_per_file=400)
     q = totals.start_running_totals(
         stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END, compact_every=1
     )
     q.awaitTermination()
     first = totals.latest_totals(spark, sink, "daily").count()
 
-    stage_topic_files(late, os.path.join(topic, "part-b"), files=2)
+    stage_topic_files(late, os.path.join(topic, "part-b"), max_records_per_file=400)
     q = totals.start_running_totals(
         stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END, compact_every=1
     )
@@ -71,9 +71,9 @@ def test_hourly_ranking_compacts_and_survives_a_restart(spark, small, scratch_di
         )
         q.awaitTermination()
 
-    stage_topic_files(inp.log.where(F.unix_millis("timestamp") <= split), os.path.join(topic, "part-a"), files=3)
+    stage_topic_files(inp.log.where(F.unix_millis("timestamp") <= split), os.path.join(topic, "part-a"), max_records_per_file=400)
     run()
-    stage_topic_files(inp.log.where(F.unix_millis("timestamp") > split), os.path.join(topic, "part-b"), files=3)
+    stage_topic_files(inp.log.where(F.unix_millis("timestamp") > split), os.path.join(topic, "part-b"), max_records_per_file=400)
     run()
     assert os.path.isdir(os.path.join(state, "hour_ranking", "snapshots"))
     got = rows(totals.read_hourly_ranking(spark, state), *cols)
@@ -100,7 +100,7 @@ def test_report_application_is_replay_safe(spark, small, scratch_dir):
                             "HOUR_RANKING", DERBY)
     app = RechargeReportApp(inp.dim, outputs)
     topic = os.path.join(scratch_dir, "topic")
-    stage_topic_files(inp.log, topic, files=3)
+    stage_topic_files(inp.log, topic, max_records_per_file=400)
     q = app.start(file_log_stream(spark, topic), os.path.join(scratch_dir, "ckpt"), RUN_TO_END)
     q.awaitTermination()
 

@@ -4,18 +4,21 @@ Spark's JSON reader is lenient in one way that matters here: it stops after the
 first complete value and ignores whatever follows (``{"a":1} junk`` or two
 concatenated objects parse as the first object). A message must be exactly one
 JSON object, so the value is wrapped as the first element of a two-element
-array whose second element is a fixed end marker::
+array whose second element is an end marker with the value's own hash::
 
-    [ <value> , {"~end":1} ]
+    [ <value> , {"~end":<hash>} ]
 
-The wrapped text parses to an array of exactly two elements, the first an
-object without the marker and the second the marker, only when the value is
-one complete JSON object and nothing else. Anything left over, a missing
+The wrapped text parses to an array of exactly two elements, an object and the
+marker, only when the value is one complete JSON object and nothing else. A
+value cannot hold its own hash, so it cannot close the array early either. Anything left over, a missing
 closing brace, a top-level array, a scalar, ``null`` or an empty string breaks
 that shape. It costs a single parse per record and stays inside the JVM.
 
-Field values are read as strings: a JSON string unchanged, a JSON integer as
-its digits, nested values as their JSON text, JSON ``null`` as null.
+Field values are read as strings: a JSON string unchanged, a JSON number as
+its digits, nested values as their JSON text, JSON ``null`` as null. Two kinds
+of numbers are respelled: closing zeros of a fraction go (``1000.50`` reads
+``1000.5``), and a number written with an exponent is written out (``1e3``
+reads ``1000.0``).
 """
 
 from __future__ import annotations
@@ -35,7 +38,6 @@ REPORT_FIELDS = (
 )
 
 _END_KEY = "~end"
-_END_MARKER = ',{"~end":1}]'
 
 # Standard JSON only: double quotes, no NaN/Infinity literals, no comments,
 # no unquoted names, no leading zeros, no stray backslash escapes.
@@ -61,10 +63,10 @@ def parse_json_object(value: Column | str, fields=REPORT_FIELDS) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     element = T.StructType(
         [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(_END_KEY, T.IntegerType())]
+        + [T.StructField(_END_KEY, T.LongType())]
     )
     wrapped = F.from_json(
-        F.concat(F.lit("["), value, F.lit(_END_MARKER)),
+        F.concat(F.lit("["), value, F.lit(f',{{"{_END_KEY}":'), F.xxhash64(value).cast("string"), F.lit("}]")),
         T.ArrayType(element),
         STRICT_JSON_OPTIONS,
     )
@@ -72,11 +74,14 @@ def parse_json_object(value: Column | str, fields=REPORT_FIELDS) -> Column:
     ok = F.coalesce(
         (F.size(wrapped) == 2)
         & first.isNotNull()
-        & first[_END_KEY].isNull()
-        & (F.get(wrapped, 1)[_END_KEY] == 1),
+        & (F.get(wrapped, 1)[_END_KEY] == F.xxhash64(value)),
         F.lit(False),
     )
-    return F.struct(
-        ok.alias("parsed"),
-        *[F.when(ok, first[name]).alias(name) for name in fields],
-    )
+
+
+    def text(name: str) -> Column:
+        # The parser writes large and small fractions with an exponent; the variant type keeps their digits.
+        digits = F.try_variant_get(F.try_parse_json(value), f"$.{name}", "string")
+        return F.when(first[name].rlike(r"\A-?[0-9.]+E-?[0-9]+\z"), F.coalesce(digits, first[name])).otherwise(first[name])
+
+    return F.struct(ok.alias("parsed"), *[F.when(ok, text(name)).alias(name) for name in fields])

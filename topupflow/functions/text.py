@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # ASCII white space as the province file uses it: space, tab, CR, LF.
 _WS = "[ \\t\\r\\n]"

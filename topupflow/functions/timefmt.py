@@ -36,7 +36,7 @@ def compact_timestamp(text: Column, zone: str = "UTC") -> Column:
     )
     # There is no year zero in the calendar (Spark would read 0000 as 1 BC), and
     # make_timestamp turns second 60 into the next minute; neither is a real value.
-    real = text.rlike("^[0-9]{17}$") & (F.substring(text, 1, 4) != "0000") & (part(13, 2) < 60)
+    real = text.rlike(r"\A[0-9]{17}\z") & (F.substring(text, 1, 4) != "0000") & (part(13, 2) < 60)
     return F.when(real, made)
 
 

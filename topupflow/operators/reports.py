@@ -195,9 +195,9 @@ def hour_over_hour_orders(facts: DataFrame) -> DataFrame:
     join is needed.
     """
     hourly = facts.groupBy("hour_key").agg(_orders())
-    next_hour = F.date_format(
-        F.to_timestamp("hour_key", "yyyyMMddHH") + F.expr("INTERVAL 1 HOUR"), "yyyyMMddHH"
-    )
+    # Wall-clock hours without a zone: the session's own clock changes play no part.
+    following = F.to_timestamp_ntz("hour_key", F.lit("yyyyMMddHH")) + F.expr("INTERVAL 1 HOUR")
+    next_hour = F.regexp_replace(F.substring(following.cast("string"), 1, 13), "[- ]", "")
     zero = F.lit(0).cast("bigint")
     both = F.array(
         F.struct(F.col("hour_key").alias("h"), F.col("orders").alias("o"), zero.alias("p")),

@@ -25,7 +25,6 @@ def run_backfill(
     log: DataFrame,
     dim: DataFrame,
     outputs: ReportOutputs,
-    staging_dir: str,
     batch_id: int = 0,
     topic: str = "topup-events",
     k: int = 10,
@@ -44,9 +43,7 @@ def run_backfill(
     if outputs.jdbc_url is not None:
         rates = reports.hour_province_success_rate(fact_rows)
         wide = ranking.ranking_wide_rows(ranking.ranking_list(ranking.top_provinces_per_hour(rates, k)))
-        upsert_ranking_rows(
-            wide, outputs.jdbc_url, outputs.ranking_table, staging_dir, outputs.jdbc_properties
-        )
+        upsert_ranking_rows(wide, outputs.jdbc_url, outputs.ranking_table, outputs.jdbc_properties)
 
     write_batch(offsets.end_offsets(log, topic), outputs.ledger, batch_id)
     return store

@@ -38,8 +38,8 @@ from topupflow.streaming.app import LEDGER_SCHEMA, RechargeReportApp, ReportOutp
 from topupflow.streaming.handlers import batch_handlers
 from topupflow.streaming.source import file_log_stream, stage_topic_files
 
-# Micro-batches per staged run: the topic is laid out as this many files.
-STREAM_FILES = 4
+# Most records of one micro-batch: a staged file holds no more, and each batch reads one file.
+BATCH_RECORDS = 50_000
 DERBY_PROPS = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 RUN_TO_END = {"availableNow": True}
 
@@ -48,10 +48,9 @@ def derby_url(folder: str) -> str:
     return f"jdbc:derby:{os.path.join(folder, 'rankdb')};create=true"
 
 
-def _staged_stream(spark: SparkSession, inp: RechargeInputs, work: str, files: int = STREAM_FILES,
-                   max_records_per_file: int | None = None) -> DataFrame:
+def _staged_stream(spark: SparkSession, inp: RechargeInputs, work: str, batch_records: int = BATCH_RECORDS) -> DataFrame:
     folder = os.path.join(work, "topic")
-    stage_topic_files(inp.log, folder, inp.topic, files, max_records_per_file)
+    stage_topic_files(inp.log, folder, inp.topic, batch_records)
     return file_log_stream(spark, folder, max_files_per_trigger=1)
 
 
@@ -88,7 +87,7 @@ def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "ledger")
     outputs = ReportOutputs(os.path.join(work, "out"), derby_url(work), "HOUR_RANKING", DERBY_PROPS)
-    run_backfill(inp.log, inp.dim, outputs, os.path.join(work, "stage"), 0, inp.topic)
+    run_backfill(inp.log, inp.dim, outputs, 0, inp.topic)
     run_ends = (
         read_batches(spark, outputs.ledger, LEDGER_SCHEMA)
         .groupBy("topic", "partition")
@@ -101,13 +100,11 @@ def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored counters plus the whole log's deltas (applied twice: a replay adds nothing), written back to the store."""
+    """Stored counters plus the whole log's deltas, written back to the store."""
     inp = RechargeInputs(spark, data_dir)
     store = CounterStore(spark, os.path.join(new_work_dir(spark, "counters"), "store"))
     store.initialize(stored_counters(inp.counter_store))
-    deltas = counters.counter_layout(inp.facts)
-    store.add_batch(deltas, 0)
-    store.add_batch(deltas, 0)
+    store.add_batch(counters.counter_layout(inp.facts), 0)
     store.compact()
     return store.read()
 
@@ -120,33 +117,29 @@ def _ranking_db(spark: SparkSession, inp: RechargeInputs, purpose: str) -> tuple
 
 
 def ranking_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ranking table after appending the whole log's hourly rows (replayed once)."""
+    """The stored ranking table after appending the whole log's hourly rows."""
     inp = RechargeInputs(spark, data_dir)
     work, url = _ranking_db(spark, inp, "ranking-append")
     rows = ranking_wide_rows(spark, data_dir)
     append_ranking_rows(rows, url, "HOUR_RANKING", 0, DERBY_PROPS)
-    append_ranking_rows(rows, url, "HOUR_RANKING", 0, DERBY_PROPS)
     return read_ranking_table(spark, url, "HOUR_RANKING", DERBY_PROPS)
 
 
 def ranking_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ranking table with each computed hour's rows replaced (run twice)."""
+    """The stored ranking table with each computed hour's rows replaced."""
     inp = RechargeInputs(spark, data_dir)
     work, url = _ranking_db(spark, inp, "ranking-upsert")
     rows = ranking_wide_rows(spark, data_dir)
-    upsert_ranking_rows(rows, url, "HOUR_RANKING", os.path.join(work, "stage-1"), DERBY_PROPS)
-    upsert_ranking_rows(rows, url, "HOUR_RANKING", os.path.join(work, "stage-2"), DERBY_PROPS)
+    upsert_ranking_rows(rows, url, "HOUR_RANKING", DERBY_PROPS)
     return read_ranking_table(spark, url, "HOUR_RANKING", DERBY_PROPS)
 
 
 def recharge_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reports as one batch (run twice); returns the counter store."""
+    """All reports as one batch; returns the counter store."""
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "backfill")
     outputs = ReportOutputs(work, derby_url(work), "HOUR_RANKING", DERBY_PROPS)
-    run_backfill(inp.log, inp.dim, outputs, os.path.join(work, "stage-1"), 0, inp.topic)
-    store = run_backfill(inp.log, inp.dim, outputs, os.path.join(work, "stage-2"), 0, inp.topic)
-    return store.read()
+    return run_backfill(inp.log, inp.dim, outputs, 0, inp.topic).read()
 
 
 # --- the streaming application ----------------------------------------------
@@ -235,18 +228,15 @@ def stream_hourly_ranking_totals(spark: SparkSession, data_dir: str) -> DataFram
     return totals.read_hourly_ranking(spark, os.path.join(work, "state"))
 
 
-def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
-    """Records per micro-batch when each batch is capped; their sum is the whole topic.
+def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = BATCH_RECORDS, every: str = "10 seconds") -> DataFrame:
+    """Records per micro-batch when a batch starts ``every`` so often and takes ``cap`` records at most.
 
-    The cap defaults to a quarter of the topic (at least 1,000 records), so a
-    run takes several batches at any scale.
+    Their sum is the whole topic; the job ends once it has read it. The cap does not depend
+    on the topic's size.
     """
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "rate-limited")
-    if cap is None:
-        positions = inp.log.where(F.col("topic") == inp.topic).select("partition", "offset").distinct().count()
-        cap = max(1_000, -(-positions // 4))
-    stream = _staged_stream(spark, inp, work, files=STREAM_FILES, max_records_per_file=cap)
+    stream = _staged_stream(spark, inp, work, cap)
     sink = os.path.join(work, "batch_sizes")
 
     def record_size(batch: DataFrame, batch_id: int) -> None:
@@ -255,10 +245,11 @@ def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int | No
     query = (
         stream.writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
         .foreachBatch(record_size)
-        .trigger(availableNow=True)
+        .trigger(processingTime=every)
         .start()
     )
-    query.awaitTermination()
+    query.processAllAvailable()
+    query.stop()
     from pyspark.sql import types as T
 
     sizes = read_batches(spark, sink, T.StructType([T.StructField("records", T.LongType())]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topupflow.schemas import COUNTER_STORE_SCHEMA
 
 # A decimal number with an optional exponent, as counter values are stored.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_counter_store(spark: SparkSession, path: str) -> DataFrame:
@@ -39,11 +39,11 @@ def counter_store_daily_view(store: DataFrame) -> DataFrame:
     Day hashes are those named by exactly eight digits. A missing field gives
     null; other fields and hashes are ignored.
     """
-    days = store.where(F.col("hash_key").rlike("^[0-9]{8}$")).dropDuplicates(
+    days = store.where(F.col("hash_key").rlike(r"\A[0-9]{8}\z")).dropDuplicates(
         ["hash_key", "field"]
     )
     number = F.when(F.trim("value").rlike(_NUMBER), F.trim("value").try_cast("double"))
-    whole = F.when(F.trim("value").rlike(r"^[+-]?[0-9]+$"), F.trim("value").try_cast("bigint")).otherwise(
+    whole = F.when(F.trim("value").rlike(r"\A[+-]?[0-9]+\z"), F.trim("value").try_cast("bigint")).otherwise(
         number.try_cast("bigint")
     )
     return days.groupBy(F.col("hash_key").alias("day_key")).agg(

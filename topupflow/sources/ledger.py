@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topupflow.schemas import OFFSET_LEDGER_SCHEMA
 
-_FIELD = r"^(.*)-([0-9]+)$"
+_FIELD = r"(?s)\A(.*)-([0-9]+)\z"
 
 
 def read_offset_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +22,7 @@ def ledger_parse(ledger: DataFrame) -> DataFrame:
     without a trailing ``-<digits>`` or a value that is not a whole number
     fails the job rather than silently re-reading or skipping a partition.
     """
-    good = F.col("field").rlike(_FIELD) & F.col("value").rlike(r"^-?[0-9]+$")
+    good = F.col("field").rlike(_FIELD) & F.col("value").rlike(r"\A-?[0-9]+\z")
     checked = ledger.where(
         F.when(
             ~F.coalesce(good, F.lit(False)),

@@ -19,21 +19,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def spread_if_few_splits(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Spread records over all task slots when the scan yields fewer splits than slots.
-
-    A small log stored as one large row group reads as a single task, which
-    would then parse every JSON message alone. Only in that case are records
-    dealt round-robin to ``slots`` tasks before parsing. A large log already
-    has far more splits than slots and is returned unchanged, so no raw data
-    is shuffled at scale.
-    """
-    slots = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def topic_records(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of one topic, each (partition, offset) once.
 

@@ -55,11 +55,14 @@ def kafka_log_stream(
     )
 
 
-def starting_offsets_json(parsed_ledger: DataFrame, group_id: str, topic: str = DEFAULT_TOPIC) -> str:
+def starting_offsets_json(
+    parsed_ledger: DataFrame, group_id: str, topic: str = DEFAULT_TOPIC, partitions: int = 0
+) -> str:
     """Per-partition starting offsets of ``group_id`` as the JSON the broker source takes.
 
     The ledger holds one row per partition, so it is small enough to bring to
-    the driver; partitions without a stored offset start from the earliest.
+    the driver. The source wants every partition named: pass the topic's number of
+    ``partitions``, and those without a stored offset start from the earliest (-2).
     """
     import json
 
@@ -70,33 +73,31 @@ def starting_offsets_json(parsed_ledger: DataFrame, group_id: str, topic: str =
     )
     if not rows:
         return "earliest"
-    return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
+    starts = dict.fromkeys(map(str, range(partitions)), -2)
+    starts |= {str(r["partition"]): int(r["next_offset"]) for r in rows}
+    return json.dumps({topic: starts})
 
 
 def stage_topic_files(
     log: DataFrame,
     folder: str,
     topic: str = DEFAULT_TOPIC,
-    files: int = 4,
-    max_records_per_file: int | None = None,
+    max_records_per_file: int = 50_000,
 ) -> None:
     """Lay out the topic's distinct positions as record files, oldest send times first.
 
     Each position is written once, as a broker holds it. Records are
-    range-partitioned by send time into ``files`` files, optionally split
-    further so no file holds more than ``max_records_per_file`` records.
+    range-partitioned by send time, by as many tasks as the data needs, and no
+    file holds more than ``max_records_per_file`` records.
     """
     records = (
         log.where(F.col("topic") == topic)
         .select(*RECORD_COLUMNS)
         .distinct()
-        .repartitionByRange(files, "timestamp", "partition", "offset")
+        .repartitionByRange("timestamp", "partition", "offset")
         .sortWithinPartitions("timestamp", "partition", "offset")
     )
-    writer = records.write.mode("errorifexists")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(folder)
+    records.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(folder)
 
 
 def file_log_stream(
