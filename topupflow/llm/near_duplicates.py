@@ -7,8 +7,9 @@ place with the probability Jaccard similarity of the texts. Bands of places brin
 similar texts together, and their shingles are then compared exactly.
 
 Copies of a text are one text here. Within a band's group, texts are compared with a few
-of its members instead of with each other, so that a group of any size costs a number of
-comparisons in proportion to its size; groups are joined through what their members share.
+of its members first, which joins most groups to one class at a cost in proportion to their
+size. Where a group still falls into several classes, blocks of its signatures are compared
+in full, so no link is lost to the shortcut.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BANDS, ROWS = 20, 5
 PLACES = BANDS * ROWS
 #: Members of a group that all others are compared with.
 HUBS = 3
+#: Signatures of a group that one task compares with as many others at a time.
+BLOCK = 4096
 #: Agreeing places below which two texts are not compared further: five deviations below 0.8.
 LEAST_AGREEING = 60
 
@@ -68,7 +71,7 @@ def signatures(found: np.ndarray, owner: np.ndarray, weight: np.ndarray, n: int)
     time, step = np.zeros(len(found)), 0
     while len(found):
         step += 1
-        draw = mix(found + np.uint64(step) * np.uint64(0x9E3779B97F4A7C15))
+        draw = mix(found + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
         time = time - np.log((draw >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54) / weight
         place = owner * PLACES + (mix(draw ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(PLACES)).astype(np.int64)
         np.minimum.at(soonest, place, time)
@@ -117,6 +120,32 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _agreeing_across(block: pa.Table) -> pa.Table:
+    """Pairs of texts from two blocks of a group that are likely similar but in different classes."""
+    digests, own = block.column("digest").to_pylist(), block.column("own").to_numpy()
+    signed = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
+    classes = pd.factorize(pd.Series(block.column("component").to_pylist()))[0]
+    left, right = (np.flatnonzero(own == block.column(side)[0].as_py()) for side in ("low", "high"))
+    found = set()
+    for i in left:
+        others = right[classes[right] != classes[i]]
+        for j in others[(signed[others] == signed[i]).sum(axis=1) >= LEAST_AGREEING]:
+            found.add((min(digests[i], digests[j]), max(digests[i], digests[j])))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+
+def _pairs_across_classes(crowd: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Likely pairs of the groups in ``crowd`` that their first comparisons left in several classes."""
+    placed = crowd.where(F.col("size") > HUBS + 1).join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "digest"))
+    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("band")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    members = placed.join(split, "band").join(signed, "digest").withColumn("own", F.pmod(F.xxhash64("digest"), blocks))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    members = members.select("band", "digest", "component", "signature", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return members.groupBy("band", "low", "high").applyInArrow(_agreeing_across, "a binary, b binary").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near-duplicates of every document: the id column, ``class_id`` and ``class_size``.
 
@@ -125,9 +154,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     empty texts are copies of each other. A row without an id keeps its class, but never
     gives it its name; a class in which no row has an id has none.
 
-    Two texts of similarity 0.8 share a band with probability 0.9996. In a group of more
-    than four texts each is compared with three members per band rather than with all, so
-    a text with very few similar ones in a large group may, rarely, stay on its own.
+    Two texts of similarity 0.8 share a band with probability 0.9996; all that share one
+    are compared, unless they are in one class already.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -140,9 +168,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     # One row for each distinct text; its digest stands for it from here on.
     distinct = texts.where(F.length("shingles") > 0).groupBy("digest")
     members = distinct.agg(F.first("bands").alias("bands")).select("digest", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members.join(shared, "band").write.parquet(f"{work}/groups")
+    crowd = spark.read.parquet(f"{work}/groups")
     orders = [F.min_by("digest", F.xxhash64("digest", F.lit(i))) for i in range(HUBS)]
-    groups = members.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("hubs"), F.count("*").alias("size")).where("size > 1").select("band", F.explode("hubs").alias("hub"))
-    pairs = members.join(groups, "band").where("digest != hub").select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
+    hubs = crowd.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("hubs")).select("band", F.explode("hubs").alias("hub"))
+    pairs = crowd.join(hubs, "band").where("digest != hub").select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
     def with_texts(pairs: DataFrame, column: str) -> DataFrame:
         """The pairs with a column of both texts, as ``x`` and ``y``."""
@@ -161,8 +192,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
             near = [probability_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    links = with_texts(likely, "shingles").select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
-    found = connected_components(links)
+    def links(likely: DataFrame) -> DataFrame:
+        return with_texts(likely, "shingles").select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
+
+    first = connected_components(links(likely))
+    rest = _pairs_across_classes(crowd, first, distinct.agg(F.first("signature").alias("signature")))
+    found = connected_components(links(rest).union(first.select("node", "component")))
 
     by_text = texts.select("doc", "digest").join(found.withColumnRenamed("node", "digest"), "digest", "left").select("doc", F.coalesce("component", "digest").alias("class"))
     classes = by_text.groupBy("class").agg(F.min("doc").alias("class_id"), F.count("*").alias("class_size"))
