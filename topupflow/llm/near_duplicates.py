@@ -9,7 +9,7 @@ similar texts together, and their shingles are then compared exactly.
 Copies of a text are one text here. Within a band's group, texts are compared with a few
 of its members first, which joins most groups to one class at a cost in proportion to their
 size. Where a group still falls into several classes, blocks of its signatures are compared
-in full, so no link is lost to the shortcut.
+in full, and the closest texts of different classes are then compared exactly.
 """
 
 from __future__ import annotations
@@ -120,30 +120,40 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _agreeing_across(block: pa.Table) -> pa.Table:
-    """Pairs of texts from two blocks of a group that are likely similar but in different classes."""
-    digests, own = block.column("digest").to_pylist(), block.column("own").to_numpy()
+def _closest_classes(block: pa.Table) -> pa.Table:
+    """Pairs of texts that join the classes of a block, those whose signatures agree most first.
+
+    They form a maximum spanning forest: whatever agreement is asked for, the pairs that
+    reach it connect the same classes as all pairs of the block that reach it. So there are
+    fewer pairs than classes, however many texts are alike.
+    """
+    digests = block.column("digest").to_pylist()
     signed = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
     classes = pd.factorize(pd.Series(block.column("component").to_pylist()))[0]
-    left, right = (np.flatnonzero(own == block.column(side)[0].as_py()) for side in ("low", "high"))
-    found = set()
-    for i in left:
-        others = right[classes[right] != classes[i]]
-        for j in others[(signed[others] == signed[i]).sum(axis=1) >= LEAST_AGREEING]:
-            found.add((min(digests[i], digests[j]), max(digests[i], digests[j])))
+    most, closest = np.zeros(len(signed), np.int64), np.zeros(len(signed), np.int64)
+    waiting, found, after = np.ones(len(signed), dtype=bool), [], 0
+    while waiting.any():
+        for i in np.flatnonzero(classes == classes[after]):
+            waiting[i] = False
+            agreeing = (signed == signed[i]).sum(axis=1)
+            closer = agreeing > most
+            most[closer], closest[closer] = agreeing[closer], i
+        after = int(np.argmax(np.where(waiting, most, -1)))
+        if waiting[after] and most[after] >= LEAST_AGREEING:
+            found.append(sorted((digests[after], digests[closest[after]])))
     return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
 
 def _pairs_across_classes(crowd: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
-    """Likely pairs of the groups in ``crowd`` that their first comparisons left in several classes."""
+    """Likely pairs between the classes of those groups in ``crowd`` that hold several."""
     placed = crowd.where(F.col("size") > HUBS + 1).join(classes.withColumnRenamed("node", "digest"), "digest", "left")
     placed = placed.withColumn("component", F.coalesce("component", "digest"))
     split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("band")
     blocks = F.ceil(F.col("size") / BLOCK)
     members = placed.join(split, "band").join(signed, "digest").withColumn("own", F.pmod(F.xxhash64("digest"), blocks))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    members = members.select("band", "digest", "component", "signature", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return members.groupBy("band", "low", "high").applyInArrow(_agreeing_across, "a binary, b binary").distinct()
+    members = members.select("band", "digest", "component", "signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return members.groupBy("band", "low", "high").applyInArrow(_closest_classes, "a binary, b binary").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,8 +164,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     empty texts are copies of each other. A row without an id keeps its class, but never
     gives it its name; a class in which no row has an id has none.
 
-    Two texts of similarity 0.8 share a band with probability 0.9996; all that share one
-    are compared, unless they are in one class already.
+    Two texts of similarity 0.8 share a band with probability 0.9996. The signatures of all
+    texts that share one are compared, unless a class holds them already; between classes,
+    the texts whose signatures agree most are compared exactly. Classes joined by nothing
+    but a pair close to ``similarity`` may, rarely, stay apart.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
