@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topupflow.operators import counters, facts, offsets, reports
 from topupflow.plans import io_jobs, jobs
+from topupflow.plans.backfill import run_backfill
 from topupflow.plans.inputs import RechargeInputs
 from topupflow.streaming import totals
 from topupflow.streaming.app import RechargeReportApp, ReportOutputs
@@ -133,6 +134,51 @@ def test_replayed_batch_changes_nothing(spark, small, scratch_dir):
     assert ledger == rows(offsets.end_offsets(inp.log), "topic", "partition", "until_offset")
 
 
+def test_application_that_fails_between_two_sinks_goes_on_without_loss(spark, small, scratch_dir):
+    inp = RechargeInputs(spark, small)
+    outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true", "HOUR_RANKING", DERBY)
+    topic = os.path.join(scratch_dir, "topic")
+    stage_topic_files(inp.log, topic, max_records_per_file=700)
+    app = RechargeReportApp(inp.dim, outputs, compact_every=1)
+    write_ranking = app.write_ranking
+
+    def fails_once(classified, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("database gone")
+        write_ranking(classified, batch_id)
+
+    app.write_ranking = fails_once
+    with pytest.raises(Exception, match="database gone"):
+        app.start(file_log_stream(spark, topic), os.path.join(scratch_dir, "ckpt"), RUN_TO_END).awaitTermination()
+    app = RechargeReportApp(inp.dim, outputs, compact_every=1)
+    app.start(file_log_stream(spark, topic), os.path.join(scratch_dir, "ckpt"), RUN_TO_END).awaitTermination()
+    expect = rows(counters.counter_layout(inp.facts), "hash_key", "field", "value")
+    assert rows(app.counters(), "hash_key", "field", "value") == expect
+    assert rows(app.ledger(), "topic", "partition", "until_offset") == rows(offsets.end_offsets(inp.log), "topic", "partition", "until_offset")
+
+
+def test_backfill_and_two_checkpoints_add_up_in_the_same_outputs(spark, small, scratch_dir):
+    inp = RechargeInputs(spark, small)
+    outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true", "HOUR_RANKING", DERBY)
+    part = F.pmod("partition", F.lit(3))
+    run_backfill(inp.log.where(part == 0), inp.dim, outputs)
+    app = RechargeReportApp(inp.dim, outputs)
+    ranked = [spark.read.jdbc(outputs.jdbc_url, outputs.ranking_table, properties=DERBY).count()]
+    for i in (1, 2):
+        topic = os.path.join(scratch_dir, f"topic-{i}")
+        stage_topic_files(inp.log.where(part == i), topic)
+        app.start(file_log_stream(spark, topic), os.path.join(scratch_dir, f"ckpt-{i}"), RUN_TO_END).awaitTermination()
+        ranked.append(spark.read.jdbc(outputs.jdbc_url, outputs.ranking_table, properties=DERBY).count())
+    assert ranked[0] < ranked[1] < ranked[2]
+    assert rows(app.counters(), "hash_key", "field", "value") == rows(counters.counter_layout(inp.facts), "hash_key", "field", "value")
+
+
+def test_named_stream_goes_on_in_its_work_folder(spark, small, scratch_dir):
+    first = rows(io_jobs.recharge_report_stream(spark, small, scratch_dir), "hash_key", "field", "value")
+    again = rows(io_jobs.recharge_report_stream(spark, small, scratch_dir), "hash_key", "field", "value")
+    assert first == again == rows(jobs.counter_layout(spark, small), "hash_key", "field", "value")
+
+
 def test_batch_ranking_has_one_ranking_per_hour_and_batch(spark, small):
     got = io_jobs.stream_batch_ranking(spark, small)
     per = got.groupBy("batch_id", "hourtime").count()

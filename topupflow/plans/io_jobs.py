@@ -5,15 +5,18 @@ Each takes ``(spark, data_dir)``, runs against the stored tables in
 and returns what it reads back. Streams consume the topic staged as record
 files (the broker stand-in), several files per run and one file per
 micro-batch, with ``availableNow`` so a run ends when the topic is drained.
+Given the ``work_dir`` of an earlier run, a streaming job goes on from its
+checkpoint and reads only records that are new in the log.
 
-The ranking table lives in an embedded Derby database inside the work folder:
-a database only this Spark process can reach, which stands in for the SQL
-store a deployment points ``jdbc_url`` at.
+The streaming application writes its rankings to the database at ``jdbc_url``.
+Without one, and in the other jobs, the ranking table lives in an embedded Derby
+database inside the work folder, which only a ``local`` session can use.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,9 @@ from topupflow.operators import counters, facts, offsets, ranking, reports
 from topupflow.plans.backfill import run_backfill
 from topupflow.plans.inputs import RechargeInputs
 from topupflow.plans.jobs import REPORT_GROUP, ranking_wide_rows
+from topupflow.schemas import LOG_SCHEMA
 from topupflow.session import new_work_dir
-from topupflow.sinks.batch_table import read_batches, write_batch
+from topupflow.sinks.batch_table import read_batches, read_if_present, write_batch
 from topupflow.sinks.counter_store import CounterStore
 from topupflow.sinks.publish import publish_lines, read_published
 from topupflow.sinks.ranking_table import (
@@ -44,14 +48,21 @@ DERBY_PROPS = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 RUN_TO_END = {"availableNow": True}
 
 
-def derby_url(folder: str) -> str:
+def derby_url(spark: SparkSession, folder: str) -> str:
+    """A database inside ``folder`` that only this process can open."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("executors cannot reach an embedded database; pass jdbc_url")
     return f"jdbc:derby:{os.path.join(folder, 'rankdb')};create=true"
 
 
 def _staged_stream(spark: SparkSession, inp: RechargeInputs, work: str, batch_records: int = BATCH_RECORDS) -> DataFrame:
+    """The topic as a stream of files; those of an earlier run stay, and new records join them."""
     folder = os.path.join(work, "topic")
-    stage_topic_files(inp.log, folder, inp.topic, batch_records)
-    return file_log_stream(spark, folder, max_files_per_trigger=1)
+    staged, log = read_if_present(spark, f"{folder}/*", LOG_SCHEMA), inp.log
+    if staged is not None:
+        log = log.join(staged.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+    stage_topic_files(log, os.path.join(folder, uuid.uuid4().hex), inp.topic, batch_records)
+    return file_log_stream(spark, f"{folder}/*", max_files_per_trigger=1)
 
 
 def _stream_facts(records: DataFrame, inp: RechargeInputs) -> DataFrame:
@@ -86,7 +97,7 @@ def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "ledger")
-    outputs = ReportOutputs(os.path.join(work, "out"), derby_url(work), "HOUR_RANKING", DERBY_PROPS)
+    outputs = ReportOutputs(os.path.join(work, "out"), derby_url(spark, work), "HOUR_RANKING", DERBY_PROPS)
     run_backfill(inp.log, inp.dim, outputs, 0, inp.topic)
     run_ends = (
         read_batches(spark, outputs.ledger, LEDGER_SCHEMA)
@@ -111,7 +122,7 @@ def counter_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranking_db(spark: SparkSession, inp: RechargeInputs, purpose: str) -> tuple[str, str]:
     work = new_work_dir(spark, purpose)
-    url = derby_url(work)
+    url = derby_url(spark, work)
     create_ranking_table(inp.hour_ranking, url, "HOUR_RANKING", DERBY_PROPS)
     return work, url
 
@@ -138,17 +149,26 @@ def recharge_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports as one batch; returns the counter store."""
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "backfill")
-    outputs = ReportOutputs(work, derby_url(work), "HOUR_RANKING", DERBY_PROPS)
+    outputs = ReportOutputs(work, derby_url(spark, work), "HOUR_RANKING", DERBY_PROPS)
     return run_backfill(inp.log, inp.dim, outputs, 0, inp.topic).read()
 
 
 # --- the streaming application ----------------------------------------------
 
 
-def _run_app(spark: SparkSession, data_dir: str, purpose: str, direction: str = "top"):
+def _run_app(
+    spark: SparkSession,
+    data_dir: str,
+    purpose: str,
+    direction: str = "top",
+    work_dir: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict | None = None,
+):
     inp = RechargeInputs(spark, data_dir)
-    work = new_work_dir(spark, purpose)
-    outputs = ReportOutputs(os.path.join(work, "out"), derby_url(work), "HOUR_RANKING", DERBY_PROPS)
+    work = work_dir or new_work_dir(spark, purpose)
+    database = (jdbc_url, jdbc_properties or {}) if jdbc_url else (derby_url(spark, work), DERBY_PROPS)
+    outputs = ReportOutputs(os.path.join(work, "out"), database[0], "HOUR_RANKING", database[1])
     app = RechargeReportApp(inp.dim, outputs, REPORT_GROUP, inp.topic, direction=direction)
     stream = _staged_stream(spark, inp, work)
     query = app.start(stream, os.path.join(work, "checkpoint"), RUN_TO_END)
@@ -156,9 +176,15 @@ def _run_app(spark: SparkSession, data_dir: str, purpose: str, direction: str =
     return app, outputs
 
 
-def recharge_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recharge_report_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict | None = None,
+) -> DataFrame:
     """The whole application over the streamed topic; returns the counter store."""
-    app, _ = _run_app(spark, data_dir, "report-stream")
+    app, _ = _run_app(spark, data_dir, "report-stream", "top", work_dir, jdbc_url, jdbc_properties)
     return app.counters()
 
 
@@ -184,9 +210,9 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- running totals ----------------------------------------------------------
 
 
-def _run_totals(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+def _run_totals(spark: SparkSession, data_dir: str, report: str, work_dir: str | None) -> DataFrame:
     inp = RechargeInputs(spark, data_dir)
-    work = new_work_dir(spark, f"totals-{report}")
+    work = work_dir or new_work_dir(spark, f"totals-{report}")
     stream_facts = _stream_facts(_staged_stream(spark, inp, work), inp)
     sink = os.path.join(work, "totals")
     query = totals.start_running_totals(
@@ -196,24 +222,24 @@ def _run_totals(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     return totals.latest_totals(spark, sink, report)
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running per-day orders, amount and successes over the topic stream."""
-    return _run_totals(spark, data_dir, "daily")
+    return _run_totals(spark, data_dir, "daily", work_dir)
 
 
-def stream_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running per-minute orders over the topic stream."""
-    return _run_totals(spark, data_dir, "minute")
+    return _run_totals(spark, data_dir, "minute", work_dir)
 
 
-def stream_hour_province_failure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hour_province_failure_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running failures per hour and province over the topic stream."""
-    return _run_totals(spark, data_dir, "hour_province_failures")
+    return _run_totals(spark, data_dir, "hour_province_failures", work_dir)
 
 
-def stream_hourly_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_revenue_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running successes and amount per hour over the topic stream."""
-    return _run_totals(spark, data_dir, "hourly_revenue")
+    return _run_totals(spark, data_dir, "hourly_revenue", work_dir)
 
 
 def stream_hourly_ranking_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from topupflow.operators import counters, facts, offsets, ranking, records, reports, toplists
 from topupflow.plans.inputs import RechargeInputs
+from topupflow.session import new_work_dir
 from topupflow.sources import counters as counter_source
 from topupflow.sources import log as log_source
 from topupflow.sources import province
@@ -104,13 +105,15 @@ def recharge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_recharge_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: every rejected record with its first reason."""
-    return facts.rejected_records(RechargeInputs(spark, data_dir).classified)
+    """Write every rejected record with its first reason to a quarantine table, and return the table."""
+    folder = new_work_dir(spark, "quarantine")
+    facts.rejected_records(RechargeInputs(spark, data_dir).classified).write.parquet(f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/rejected")
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records were rejected for each reason."""
-    rejected = validate_recharge_records(spark, data_dir)
+    rejected = facts.rejected_records(RechargeInputs(spark, data_dir).classified)
     return rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -3,13 +3,18 @@
 Layout under a table folder::
 
     data/batch_id=<n>/attempt=<a>/part-*.parquet    rows of one write attempt
-    commits/batch_id=<n>/attempt=<a>/part-*.parquet one row, written after the data
+    commits/batch_id=<n>/attempt=<a>/part-*.parquet one row with the run, written after the data
 
 An attempt becomes visible only once its commit row exists, and readers take
 the latest committed attempt of each batch. A batch replayed after a failure
 writes a new attempt, so the table reads as if the batch had run once, a
 half-written attempt is never read, and nothing is ever deleted or
 overwritten.
+
+Batches belong to a run: the streaming query that writes them, which keeps its
+id when it restarts from its checkpoint, or :data:`BATCH_RUN` for batch jobs. A new
+checkpoint counts its batches from 0 again, but adds to what earlier runs
+wrote and never takes the place of it.
 """
 
 from __future__ import annotations
@@ -23,7 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("rows_written", T.LongType())])
+_COMMIT_SCHEMA = T.StructType([T.StructField("run", T.StringType())])
+
+#: The run of everything that no streaming query writes.
+BATCH_RUN = "batch"
+
+
+def current_run(spark: SparkSession) -> str:
+    """The id of the streaming query whose micro-batch is being handled, or :data:`BATCH_RUN`."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or BATCH_RUN
 
 
 def _attempt_id() -> str:
@@ -32,49 +45,55 @@ def _attempt_id() -> str:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Add ``df``'s rows as a new attempt of batch ``batch_id``; it replaces earlier attempts on read."""
+    """Add ``df``'s rows as a new attempt of the current run's batch ``batch_id``; it replaces earlier attempts on read."""
     attempt = _attempt_id()
     part = f"batch_id={int(batch_id)}/attempt={attempt}"
-    df.write.mode("errorifexists").parquet(os.path.join(table_dir, "data", part))
     spark = df.sparkSession
-    spark.createDataFrame([(0,)], _COMMIT_SCHEMA).write.mode("errorifexists").parquet(
+    run = current_run(spark)
+    df.write.mode("errorifexists").parquet(os.path.join(table_dir, "data", part))
+    spark.createDataFrame([(run,)], _COMMIT_SCHEMA).write.mode("errorifexists").parquet(
         os.path.join(table_dir, "commits", part)
     )
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
     try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+        df = spark.read.schema(schema).parquet(path)
         df.schema
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest committed attempt of every batch, with a ``batch_id`` column.
+def _read_runs(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Rows of the latest committed attempt of every run's batches, with ``run`` and ``batch_id``.
 
-    Empty (with the given schema) when nothing was committed. The commit
-    table holds one row per attempt, so choosing attempts is a small
-    aggregate; the data is then filtered by a semi-join on the chosen
-    (batch, attempt) pairs, which adaptive execution broadcasts while the
-    commit list is small.
+    The commit table holds one row per attempt, so choosing attempts is a small
+    aggregate, which adaptive execution broadcasts to the data while it is small.
     """
     keys = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    commits = _read_or_none(spark, os.path.join(table_dir, "commits"), T.StructType(list(_COMMIT_SCHEMA.fields) + keys))
-    data = _read_or_none(spark, os.path.join(table_dir, "data"), T.StructType(list(schema.fields) + keys))
+    commits = read_if_present(spark, os.path.join(table_dir, "commits"), T.StructType(list(_COMMIT_SCHEMA.fields) + keys))
+    data = read_if_present(spark, os.path.join(table_dir, "data"), T.StructType(list(schema.fields) + keys))
     if commits is None or data is None:
-        return spark.createDataFrame([], full)
-    latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return data.join(latest, ["batch_id", "attempt"], "left_semi").select(
-        *schema.fieldNames(), "batch_id"
-    )
+        return spark.createDataFrame([], T.StructType(list(schema.fields) + list(_COMMIT_SCHEMA.fields) + keys[:1]))
+    latest = commits.groupBy("run", "batch_id").agg(F.max("attempt").alias("attempt"))
+    return data.join(latest, ["batch_id", "attempt"]).select(*schema.fieldNames(), "run", "batch_id")
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Rows of the latest committed attempt of every batch, with a ``batch_id`` column.
+
+    Empty (with the given schema) when nothing was committed.
+    """
+    return _read_runs(spark, table_dir, schema).drop("run")
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the values written by the latest batch that wrote that key."""
-    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    """For each run and key, the values written by the run's latest batch that wrote that key."""
+    latest = batches.groupBy("run", *keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
@@ -85,29 +104,34 @@ def read_latest_per_key(
 
     Snapshots (see :func:`compact_latest_per_key`) live in a sibling batch
     table ``<table_dir>/snapshots`` keyed by the last batch they cover; only
-    batches after the newest snapshot are read besides it, so reads stay
-    proportional to the number of keys rather than to the number of batches.
+    batches after the newest snapshot are read besides it. A key that several
+    runs wrote has a row for each of them.
     """
     return latest_per_key(read_since_snapshot(spark, table_dir, schema), keys, values)
 
 
 def read_since_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The newest snapshot's rows plus the batches written after it (all batches if none).
+    """Each run's newest snapshot and the batches it wrote afterwards (all batches if none), with ``run`` and ``batch_id``.
 
     A snapshot in ``<table_dir>/snapshots`` is stored as the last batch it
-    covers, so combining these rows gives the same answer as all batches for
-    any combination that is safe to repeat (latest per key, maximum).
+    covers, so combining these rows gives the same answer as combining all batches.
     """
-    snapshots = read_batches(spark, os.path.join(table_dir, "snapshots"), schema)
-    upto = snapshots.agg(F.max("batch_id")).first()[0]
-    batches = read_batches(spark, table_dir, schema)
-    if upto is None:
+    snapshots = _read_runs(spark, os.path.join(table_dir, "snapshots"), schema)
+    batches = _read_runs(spark, table_dir, schema)
+    covered = {r["run"]: r["upto"] for r in snapshots.groupBy("run").agg(F.max("batch_id").alias("upto")).collect()}
+    if not covered:
         return batches
+    upto = F.coalesce(*[F.when(F.col("run") == run, F.lit(last)) for run, last in covered.items()], F.lit(-1))
     return batches.where(F.col("batch_id") > upto).unionByName(snapshots.where(F.col("batch_id") == upto))
 
 
+def read_current_run(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """What :func:`read_since_snapshot` gives for the current run alone."""
+    return read_since_snapshot(spark, table_dir, schema).where(F.col("run") == current_run(spark))
+
+
 def write_snapshot(current: DataFrame, table_dir: str, last_batch: int) -> None:
-    """Store ``current`` as the snapshot covering batches up to ``last_batch``."""
+    """Store ``current`` as the snapshot covering the current run's batches up to ``last_batch``."""
     # Cut the lineage: the snapshot must not depend on the files it summarizes.
     write_batch(current.checkpoint(eager=True), os.path.join(table_dir, "snapshots"), int(last_batch))
 
@@ -115,8 +139,8 @@ def write_snapshot(current: DataFrame, table_dir: str, last_batch: int) -> None:
 def compact_latest_per_key(
     spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], values: list[str]
 ) -> None:
-    """Write the current latest values as a snapshot covering every batch so far."""
-    last = read_batches(spark, table_dir, schema).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return
-    write_snapshot(read_latest_per_key(spark, table_dir, schema, keys, values), table_dir, int(last))
+    """Write the current run's latest values as a snapshot covering all its batches so far."""
+    batches = read_current_run(spark, table_dir, schema)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        write_snapshot(latest_per_key(batches, keys, values), table_dir, int(last))

@@ -121,9 +121,14 @@ def start_running_totals(
 
 
 def latest_totals(spark: SparkSession, sink_dir: str, report: str) -> DataFrame:
-    """The current total of every key: its row from the latest batch that updated it."""
+    """The current total of every key: its row from the latest batch that updated it.
+
+    A query under a new checkpoint starts its totals at nothing, so the totals of
+    all queries that wrote to ``sink_dir`` are added up.
+    """
     keys, values = REPORTS[report]
-    return read_latest_per_key(spark, sink_dir, report_schema(report), list(keys), list(values))
+    latest = read_latest_per_key(spark, sink_dir, report_schema(report), list(keys), list(values))
+    return latest.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def start_hourly_ranking(
@@ -148,6 +153,7 @@ def start_hourly_ranking(
     filled and the latest batch that ranked an hour rewrote every rank it
     has. That makes the latest row per key exact, so the table is compacted
     into snapshots every ``compact_every`` batches like the other sinks.
+    Rankings of different checkpoints cannot be added up: give each its own ``work_dir``.
     """
     totals_dir = os.path.join(work_dir, "hour_province_totals")
     ranking_dir = os.path.join(work_dir, "hour_ranking")
