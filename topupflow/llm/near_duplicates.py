@@ -8,8 +8,8 @@ similar texts together, and their shingles are then compared exactly.
 
 Copies of a text are one text here. Within a band's group, texts are compared with a few
 of its members first, which joins most groups to one class at a cost in proportion to their
-size. Where a group still falls into several classes, blocks of its signatures are compared
-in full, and the closest texts of different classes are then compared exactly.
+size. Where a group still falls into several classes, its texts are compared in blocks: all
+pairs between different classes whose signatures are close enough are compared exactly.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ BANDS, ROWS = 20, 5
 PLACES = BANDS * ROWS
 #: Members of a group that all others are compared with.
 HUBS = 3
-#: Signatures of a group that one task compares with as many others at a time.
-BLOCK = 4096
+#: Texts of a group, and bytes of their shingles, that one task compares with as many others at a time.
+BLOCK, BLOCK_BYTES = 4096, 1 << 25
 #: Agreeing places below which two texts are not compared further: five deviations below 0.8.
 LEAST_AGREEING = 60
 
@@ -120,40 +120,50 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _closest_classes(block: pa.Table) -> pa.Table:
-    """Pairs of texts that join the classes of a block, those whose signatures agree most first.
+def _links_in(block: pa.Table, similarity: float) -> pa.Table:
+    """Pairs of texts of at least ``similarity`` that join the classes of a block.
 
-    They form a maximum spanning forest: whatever agreement is asked for, the pairs that
-    reach it connect the same classes as all pairs of the block that reach it. So there are
-    fewer pairs than classes, however many texts are alike.
+    Every likely pair is compared exactly, unless a pair before it has brought its texts
+    into one class. So all classes that the block can join are joined, by fewer pairs than
+    there are classes, however many texts are alike.
     """
     digests = block.column("digest").to_pylist()
     signed = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
+    texts = [np.frombuffer(s, np.uint32) for s in block.column("shingles").to_pylist()]
     classes = pd.factorize(pd.Series(block.column("component").to_pylist()))[0]
-    most, closest = np.zeros(len(signed), np.int64), np.zeros(len(signed), np.int64)
-    waiting, found, after = np.ones(len(signed), dtype=bool), [], 0
-    while waiting.any():
-        for i in np.flatnonzero(classes == classes[after]):
-            waiting[i] = False
-            agreeing = (signed == signed[i]).sum(axis=1)
-            closer = agreeing > most
-            most[closer], closest[closer] = agreeing[closer], i
-        after = int(np.argmax(np.where(waiting, most, -1)))
-        if waiting[after] and most[after] >= LEAST_AGREEING:
-            found.append(sorted((digests[after], digests[closest[after]])))
+    sizes = np.array([len(t) for t in texts])
+    known, codes = np.unique(np.concatenate(texts), return_inverse=True)
+    coded = np.split(codes, np.cumsum(sizes)[:-1])
+    repeats = np.array([bool((t[1:] == t[:-1]).any()) for t in texts])
+    own, found = np.zeros(len(known), dtype=bool), []
+    for i in range(len(texts)):
+        others = i + 1 + np.flatnonzero(classes[i + 1 :] != classes[i])
+        others = others[(signed[others] == signed[i]).sum(axis=1) >= LEAST_AGREEING]
+        if not len(others):
+            continue
+        own[coded[i]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(own[np.concatenate([coded[j] for j in others])], starts, dtype=np.int64)
+        own[coded[i]] = False
+        # Without repeats, this is the probability Jaccard similarity itself.
+        near, weighed = shared / (sizes[i] + sizes[others] - shared) >= similarity, repeats[others] | repeats[i]
+        for j, by_weight in zip(others[near | weighed], weighed[near | weighed], strict=True):
+            if classes[j] != classes[i] and (not by_weight or probability_jaccard(texts[i], texts[j]) >= similarity):
+                found.append(sorted((digests[i], digests[j])))
+                classes[classes == classes[j]] = classes[i]
     return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
 
-def _pairs_across_classes(crowd: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
-    """Likely pairs between the classes of those groups in ``crowd`` that hold several."""
+def _links_across_classes(crowd: DataFrame, classes: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of at least ``similarity`` that join the classes of those groups in ``crowd`` that hold several."""
     placed = crowd.where(F.col("size") > HUBS + 1).join(classes.withColumnRenamed("node", "digest"), "digest", "left")
     placed = placed.withColumn("component", F.coalesce("component", "digest"))
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("band")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    members = placed.join(split, "band").join(signed, "digest").withColumn("own", F.pmod(F.xxhash64("digest"), blocks))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    members = members.select("band", "digest", "component", "signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return members.groupBy("band", "low", "high").applyInArrow(_closest_classes, "a binary, b binary").distinct()
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES))
+    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks.alias("blocks")).where("least != most").select("band", "blocks")
+    members = placed.join(split, "band").join(described, "digest").withColumn("own", F.pmod(F.xxhash64("digest"), "blocks"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = members.select("band", "digest", "component", "signature", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return members.groupBy("band", "low", "high").applyInArrow(lambda block: _links_in(block, similarity), "a binary, b binary").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,9 +175,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     gives it its name; a class in which no row has an id has none.
 
     Two texts of similarity 0.8 share a band with probability 0.9996. The signatures of all
-    texts that share one are compared, unless a class holds them already; between classes,
-    the texts whose signatures agree most are compared exactly. Classes joined by nothing
-    but a pair close to ``similarity`` may, rarely, stay apart.
+    texts that share one are compared, unless a class holds them already, and so are the
+    texts themselves where at least 60 of 100 places agree.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -179,7 +188,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
 
     # One row for each distinct text; its digest stands for it from here on.
     distinct = texts.where(F.length("shingles") > 0).groupBy("digest")
-    members = distinct.agg(F.first("bands").alias("bands")).select("digest", F.explode("bands").alias("band"))
+    members = distinct.agg(F.first("bands").alias("bands"), F.first(F.length("shingles")).alias("bytes")).select("digest", "bytes", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members.join(shared, "band").write.parquet(f"{work}/groups")
     crowd = spark.read.parquet(f"{work}/groups")
@@ -204,12 +213,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
             near = [probability_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def links(likely: DataFrame) -> DataFrame:
-        return with_texts(likely, "shingles").select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
-
-    first = connected_components(links(likely))
-    rest = _pairs_across_classes(crowd, first, distinct.agg(F.first("signature").alias("signature")))
-    found = connected_components(links(rest).union(first.select("node", "component")))
+    links = with_texts(likely, "shingles").select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
+    first = connected_components(links)
+    rest = _links_across_classes(crowd, first, distinct.agg(F.first("signature").alias("signature"), F.first("shingles").alias("shingles")), similarity)
+    found = connected_components(rest.union(first.select("node", "component")))
 
     by_text = texts.select("doc", "digest").join(found.withColumnRenamed("node", "digest"), "digest", "left").select("doc", F.coalesce("component", "digest").alias("class"))
     classes = by_text.groupBy("class").agg(F.min("doc").alias("class_id"), F.count("*").alias("class_size"))
