@@ -156,7 +156,7 @@ def _links_in(block: pa.Table, similarity: float) -> pa.Table:
 
 def _links_across_classes(crowd: DataFrame, classes: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
     """Pairs of at least ``similarity`` that join the classes of those groups in ``crowd`` that hold several."""
-    placed = crowd.where(F.col("size") > HUBS + 1).join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+    placed = crowd.where("size > 2").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
     placed = placed.withColumn("component", F.coalesce("component", "digest"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES))
     split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks.alias("blocks")).where("least != most").select("band", "blocks")
