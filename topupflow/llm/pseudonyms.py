@@ -28,16 +28,24 @@ HEX = "0123456789abcdef"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-#: Kinds of values with their patterns; the first that matches at a place counts.
+_CARD = r"(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?![\w-])"
+_LOCAL_PHONE = r"\d{3}-\d{3}-\d{4}(?![\w-])"
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
+_DATE = r"(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
+#: A value of its own, with which a phone number before it does not go on.
+_NEXT = "|".join([_CARD.replace("gap", "next_gap"), _LOCAL_PHONE, _ADDRESS, _DATE])
+
+#: Kinds of values with their patterns; the first that matches a valid value at a place counts.
 PATTERNS = {
     "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{16,}(?=\"))",
     "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
-    "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?![\w-])",
-    "phone": r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])",
-    "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "date": r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])",
+    "card": rf"(?<![\w.-]){_CARD}",
+    "phone": r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:(?: (?!" + _NEXT + r")|[.-]?)\d{2,4}){1,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])" + _LOCAL_PHONE,
+    "address": rf"(?<![\w.]){_ADDRESS}",
+    "date": rf"(?<![\w-]){_DATE}",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_KINDS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 _HINT = re.compile(r"[0-9@]|password=|token = ")
 
 
@@ -125,18 +133,35 @@ def pseudonym(kind: str, value: str, permute: Permutation) -> str | None:
     return date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, kind)).isoformat()
 
 
+def _valid_at(text: str, start: int, permuted: Callable[[str, str], str | None]) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the first valid value at a place, of any kind; of a phone number, also a shorter one."""
+    for kind, pattern in _KINDS.items():
+        if not (match := pattern.match(text, start)):
+            continue
+        ends = [match.end()]
+        if kind == "phone":
+            ends += [i for i in range(match.end() - 1, start, -1) if text[i] in " .-"]
+        for end in ends:
+            if (end == match.end() or pattern.fullmatch(text, start, end)) and (new := permuted(kind, text[start:end])) is not None:
+                return kind, end, new
+    return None
+
+
 def replace_values(text: str, permuted: Callable[[str, str], str | None]) -> tuple[str, list[dict]]:
     """The text with pseudonyms in place of valid values, and where they stand in it."""
     if not _HINT.search(text):
         return text, []
-    out, found, at, size = [], [], 0, 0
-    for match in _FIND.finditer(text):
-        if (new := permuted(match.lastgroup, match[0])) is None:
+    out, found, at, size, after = [], [], 0, 0, 0
+    while match := _FIND.search(text, after):
+        start = match.start()
+        if (valid := _valid_at(text, start, permuted)) is None:
+            after = start + 1
             continue
-        out += [text[at : match.start()], new]
-        size += match.start() - at
-        found.append({"kind": match.lastgroup, "start": size, "length": len(new)})
-        size, at = size + len(new), match.end()
+        kind, after, new = valid
+        out += [text[at:start], new]
+        size += start - at
+        found.append({"kind": kind, "start": size, "length": len(new)})
+        size, at = size + len(new), after
     return "".join([*out, text[at:]]), found
 
 
