@@ -37,7 +37,7 @@ _NEXT = "|".join([_CARD.replace("gap", "next_gap"), _LOCAL_PHONE, _ADDRESS, _DAT
 
 #: Kinds of values with their patterns; the first that matches a valid value at a place counts.
 PATTERNS = {
-    "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{16,}(?=\"))",
+    "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?<=(?i:password=))[^\s\"']{6,}|(?<=(?i:token = \"))[^\s\"]{16,}(?=\"))",
     "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
     "card": rf"(?<![\w.-]){_CARD}",
     "phone": r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:(?: (?!" + _NEXT + r")|[.-]?)\d{2,4}){1,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])" + _LOCAL_PHONE,
@@ -46,7 +46,7 @@ PATTERNS = {
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _KINDS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
-_HINT = re.compile(r"[0-9@]|password=|token = ")
+_HINT = re.compile(r"[0-9@]|AKIA|(?i:password=|token = )")
 
 
 class Permutation:
@@ -83,8 +83,8 @@ def _alphabet(c: str) -> str:
 
 def _respell(text: str, permute: Permutation, kind: str) -> str:
     """Permute the digits and ASCII letters of a text among all texts of the same shape."""
-    hexadecimal = len(text) >= 16 and set(text) <= set(HEX)
-    kinds = [HEX if hexadecimal else _alphabet(c) for c in text]
+    hexadecimal = next((h for h in (HEX, HEX.upper()) if len(text) >= 16 and set(text) <= set(h)), None)
+    kinds = [hexadecimal or _alphabet(c) for c in text]
     value, size = 0, 1
     for c, alphabet in zip(text, kinds, strict=True):
         value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
