@@ -3,9 +3,10 @@
 A spaced seed hashes a few words at fixed distances and ignores those between, so a
 substituted word only spoils the seeds that look at it. Seeds of all documents meet the
 seeds of the benchmark in a broadcast join. Every hit fixes how the passage lies over
-the document; the hits that agree on it are gathered, and the words that they cover are
-the overlap. Only DataFrame functions are used, in one pass over the documents for each
-block of the benchmark.
+the document. There, all its words are compared with the document's, and those that agree
+are the overlap; inserted or missing words shift the rest of a passage, so neighbouring
+shifts count together. Only DataFrame functions are used, in one pass over the documents
+for each block of the benchmark and one more to compare the words.
 """
 
 from __future__ import annotations
@@ -39,6 +40,16 @@ def seeds(text: Column) -> Column:
     return F.flatten(F.transform(F.array(word_hashes(text)), of))
 
 
+def _overlap(words: Column, item: Column, shifts: Column) -> Column:
+    """The largest share of an item's words that a document has at shifts no further apart than the item is long."""
+
+    def agreeing(first: Column) -> Column:
+        near = F.filter(shifts, lambda shift: (shift >= first) & (shift <= first + F.size(item)))
+        return F.size(F.filter(F.sequence(F.lit(0), F.size(item) - 1), lambda i: F.exists(near, lambda shift: F.get(words, i + shift) == F.get(item, i))))
+
+    return F.array_max(F.transform(shifts, agreeing)) / F.size(item)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -51,28 +62,30 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold benchmark items: the id column, the item column and ``overlap``.
 
-    ``overlap`` is the share of the item's words that seeds find at the right places of the
-    document, at least the value given. Each document and item come out once. A benchmark
+    ``overlap`` is the share of the item's words that stand at the right places of the
+    document, at least the value given; seeds find the places. Each document and item come out once. A benchmark
     of more than ``broadcast_words`` words is taken in blocks of about that size, each
     compared with all documents. Items of fewer than seven words, and null or empty texts,
     match nothing.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("item_text"))
-    items = items.withColumn("item_words", F.size(word_hashes(F.col("item_text"))))
-    size = items.agg(F.sum("item_words")).first()[0] or 0
+    size = items.agg(F.sum(F.size(word_hashes(F.col("item_text"))))).first()[0] or 0
     blocks = 1 + size // broadcast_words
-    index = items.select("item", "item_words", F.posexplode(seeds(F.col("item_text"))).alias("item_place", "item_seed"))
-    found = docs.select(F.col(id_col).alias("doc"), F.posexplode(seeds(F.col(text_col).cast("string"))).alias("place", "seed"))
+    index = items.select("item", F.posexplode(seeds(F.col("item_text"))).alias("item_place", "item_seed"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    found = texts.select("doc", F.posexplode(seeds(F.col("text"))).alias("place", "seed"))
     n = len(MASKS)
-    covered = F.get(F.array(*[F.array(*map(F.lit, mask)) for mask in MASKS]), F.col("item_place") % n)
 
     def block(i: int) -> DataFrame:
         part = index.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == i) if blocks > 1 else index
         hits = found.join(F.broadcast(part), F.col("seed") == F.col("item_seed")).where(F.col("place") % n == F.col("item_place") % n)
-        words = F.transform(covered, lambda k: k + F.floor(F.col("item_place") / n).cast("int"))
-        return hits.select("doc", "item", "item_words", (F.col("place") - F.col("item_place")).alias("shift"), F.explode(words).alias("word"))
+        return hits.select("doc", "item", ((F.col("place") - F.col("item_place")) / n).cast("int").alias("shift"))
 
     hits = reduce(DataFrame.unionAll, [block(i) for i in range(blocks)])
-    laid = hits.distinct().groupBy("doc", "item", "shift").agg((F.count("*") / F.first("item_words")).alias("overlap"))
-    best = laid.where(F.col("overlap") >= overlap).groupBy("doc", "item").agg(F.max("overlap").alias("overlap"))
-    return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "overlap")
+    laid = hits.groupBy(F.col("doc").alias("hit_doc"), F.col("item").alias("hit_item")).agg(F.collect_set("shift").alias("shifts"))
+    item_words = items.select("item", word_hashes(F.col("item_text")).alias("item_words")).where(F.size("item_words") >= SPAN)
+    pairs = laid.join(item_words, F.col("hit_item").eqNullSafe(F.col("item"))).join(texts, F.col("hit_doc").eqNullSafe(F.col("doc")))
+    # The one-element array keeps the words from being hashed again at every use.
+    overlaps = F.transform(F.array(word_hashes(F.col("text"))), lambda words: _overlap(words, F.col("item_words"), F.col("shifts")))
+    best = pairs.select("doc", "item", F.get(overlaps, F.lit(0)).alias("overlap")).where(F.col("overlap") >= overlap)
+    return best.groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col)).agg(F.max("overlap").alias("overlap"))
