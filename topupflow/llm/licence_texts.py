@@ -20,6 +20,31 @@ notice, this list of conditions and the following disclaimer. 2. Redistributions
 above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
 materials provided with the distribution."""
 
+_CC = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+
+def _gnu(short: str, name: str, *versions: str) -> list[tuple[str, str]]:
+    """The short and the usual notice of each version of a GNU licence."""
+    found = []
+    for version in versions:
+        number = version.removesuffix(".0")
+        found.append((f"{short}-{version}", f"This work is licensed under the GNU {name} Public License, version {number}."))
+        found.append((f"{short}-{version}-or-later", f"""This program is free software: you can redistribute it and/or modify it under the terms
+of the GNU {name} Public License as published by the Free Software Foundation, either version {number} of the License, or (at
+your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public
+License for more details."""))
+    return found
+
+
 LICENCE_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -34,21 +59,29 @@ compliance with the License. You may obtain a copy of the License at http://www.
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
-GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
-License for more details."""),
+    *_gnu("GPL", "General", "1.0", "2.0", "3.0"),
+    *_gnu("LGPL", "Library General", "2.0"),
+    *_gnu("LGPL", "Lesser General", "2.1", "3.0"),
+    *_gnu("AGPL", "Affero General", "3.0"),
+    *[(f"MPL-{v}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.") for v in ("1.1", "2.0")],
+    *[(f"MPL-{v}", f"Licensed under the Mozilla Public License, version {v}.") for v in ("1.1", "2.0")],
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("MPL-1.1", """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/"""),
+    *[(f"EPL-{v}", f"Licensed under the Eclipse Public License, version {v}.") for v in ("1.0", "2.0")],
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely"""),
     ("BSD-2-Clause", _BSD_START + " " + _BSD_END),
     ("BSD-3-Clause", _BSD_START + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written permission. """ + _BSD_END),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    *[(f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}.") for v in _CC_VERSIONS for kind in _CC],
+    *[(f"CC-{kind}-{v}", f"This work is licensed under a Creative Commons {name} {v} {port} License.") for v, port in _CC_VERSIONS.items() for kind, name in _CC.items()],
 ]

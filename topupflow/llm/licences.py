@@ -3,11 +3,13 @@
 Texts and templates lose case and punctuation, and their overlapping word pairs are
 compared by the Dice coefficient. A passage can only reach the threshold if its size
 lies within fixed bounds around the template's and it shares enough pairs, so most
-templates are ruled out before anything is compared.
+templates are ruled out before anything is compared. Versions of a licence may differ by
+one word, so a passage must also state the version of its template.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,22 @@ def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs[whole], owner[whole], whole - first[owner[whole]]
 
 
+def versions(text: str) -> set[str]:
+    """The numbers in a text, such as 2.1, without zeros after the last point."""
+    return {re.sub(r"(\.0)+$", "", number) for number in re.findall(r"[0-9]+(?:\.[0-9]+)*", text)}
+
+
+class Passages:
+    """Parts of a text by the numbers of their words."""
+
+    def __init__(self, text: str):
+        data, offsets = utf8(pa.array([text], pa.string()))
+        self.data, (self.starts, self.ends, _) = data, words(_PLAIN[data], offsets)
+
+    def __call__(self, first: int, last: int) -> str:
+        return self.data[self.starts[first] : self.ends[last]].tobytes().decode(errors="replace")
+
+
 class Templates:
     """Licence templates as sets of word pairs."""
 
@@ -41,13 +59,16 @@ class Templates:
         pairs, owner, _ = word_pairs(*utf8(pa.array([t for _, t in texts], pa.string())))
         self.sets = [np.unique(pairs[owner == i]) for i in range(len(texts))]
         self.all = np.unique(pairs)
+        # Names end in a version with a point, such as GPL-3.0; the 2 of BSD-2-Clause is none.
+        named = [versions(" ".join(re.findall(r"-([0-9]+\.[0-9]+)", name))) for name, _ in texts]
+        self.versions = [v & versions(text) for v, (_, text) in zip(named, texts, strict=True)]
 
-    def best(self, pairs: np.ndarray, at: np.ndarray) -> tuple[float, int, int, int] | None:
+    def best(self, pairs: np.ndarray, at: np.ndarray, text: str) -> tuple[float, int, int, int] | None:
         """The likeliest template for a text: Dice coefficient, template, and first and last word of the passage.
 
         ``pairs`` are those word pairs of the text that any template has, ``at`` their places.
         """
-        found = None
+        found, passage = None, None
         for i, template in enumerate(self.sets):
             size = len(template)
             least = self.threshold * size / (2 - self.threshold)  # fewer shared pairs, or a shorter passage, cannot do
@@ -65,6 +86,9 @@ class Templates:
                     seen.add(int(mine[b]))
                     dice = 2 * len(seen) / (size + length)
                     if length >= least and dice >= self.threshold and (found is None or (dice, size) > found[0]):
+                        passage = passage or Passages(text)
+                        if not self.versions[i] <= versions(passage(int(places[a]), int(places[b]) + 1)):
+                            continue
                         found = (dice, size), i, int(places[a]), int(places[b]) + 1
         return found and (found[0][0], *found[1:])
 
@@ -93,7 +117,7 @@ def scan_licences(docs: DataFrame, texts: list[tuple[str, str]] | None = None, t
             bounds = np.searchsorted(owner[hits], np.arange(part.num_rows + 1))
             for row in np.flatnonzero(np.diff(bounds)).tolist():
                 own = hits[bounds[row] : bounds[row + 1]]
-                found[row] = templates.best(pairs[own], at[own])
+                found[row] = templates.best(pairs[own], at[own], part.column(1)[row].as_py())
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0),
