@@ -38,7 +38,7 @@ _NEXT = "|".join([_CARD.replace("gap", "next_gap"), _LOCAL_PHONE, _ADDRESS, _DAT
 #: Kinds of values with their patterns; the first that matches a valid value at a place counts.
 PATTERNS = {
     "secret": r"\b(?:AKIA[A-Z0-9]{16}|(?<=(?i:password=))[^\s\"']{6,}|(?<=(?i:token = \"))[^\s\"]{16,}(?=\"))",
-    "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
     "card": rf"(?<![\w.-]){_CARD}",
     "phone": r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:(?: (?!" + _NEXT + r")|[.-]?)\d{2,4}){1,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])" + _LOCAL_PHONE,
     "address": rf"(?<![\w.]){_ADDRESS}",
