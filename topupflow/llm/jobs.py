@@ -17,6 +17,7 @@ from topupflow.llm.bpe import tokenizer_file
 from topupflow.llm.bpe_codec import round_trip
 from topupflow.llm.decontamination import find_leaks
 from topupflow.llm.fingerprints import compare_in_order
+from topupflow.llm.language_model import fit_language_model, score_texts
 from topupflow.llm.licences import scan_licences
 from topupflow.llm.line_dedup import drop_shared_lines
 from topupflow.llm.near_duplicates import near_duplicate_classes
@@ -83,6 +84,14 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by a language model of the others, with a fifth held out to judge it."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the lines that at least three documents share."""
     kept = drop_shared_lines(_table(spark, data_dir, "documents"))

@@ -20,28 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topupflow.operators.lookup import broadcast_if_small
 from topupflow.session import new_work_dir
 
 #: Levels of the binary tree that a stored node climbs to reach its parent.
 LEVELS = 10
+#: Nodes above the leaves (under 1 kB each) that are sent to all tasks; more are joined by shuffling.
+BROADCAST_NODES = 50_000
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-#: Ascends from every row; the sides of siblings are marked with "<" and ">".
-CLIMB = """
+_FOLD = "unhex(aggregate({}, {}, (h, s) -> sha2(if(s LIKE '<%', substr(s, 2) || h, h || substr(s, 2)), 256)))"
+_JOINED = "unhex(array_join(transform({}, s -> substr(s, 2)), ''))"
+#: Ascends from every row; the sides of siblings are marked with "<" and ">". Digests travel as bytes, half as long as their text.
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT row, leaf, parent,
-           aggregate(siblings, received, (h, s) -> sha2(if(s LIKE '<%', substr(s, 2) || h, h || substr(s, 2)), 256)) AS folded,
-           array_join(transform(siblings, s -> substr(s, 2)), '') AS proof,
-           CAST(NULL AS STRING) AS subroot
-    FROM {leaves}
+    SELECT row, unhex(leaf) AS leaf, parent, {_FOLD.format("siblings", "received")} AS folded,
+           {_JOINED.format("siblings")} AS proof, CAST(NULL AS BINARY) AS subroot
+    FROM {{leaves}}
   UNION ALL
-    SELECT c.row, c.leaf, n.parent,
-           aggregate(n.siblings, c.folded, (h, s) -> sha2(if(s LIKE '<%', substr(s, 2) || h, h || substr(s, 2)), 256)),
-           c.proof || array_join(transform(n.siblings, s -> substr(s, 2)), ''),
-           coalesce(c.subroot, n.subroot)
-    FROM climb c JOIN {nodes} AS n ON c.parent = n.node
+    SELECT c.row, c.leaf, n.parent, {_FOLD.format("n.siblings", "lower(hex(c.folded))")},
+           c.proof || {_JOINED.format("n.siblings")}, coalesce(c.subroot, unhex(n.subroot))
+    FROM climb c JOIN {{nodes}} AS n ON c.parent = n.node
 )
-SELECT row.*, leaf, subroot, proof, folded FROM climb WHERE parent = {root}
+SELECT row.*, leaf, subroot, proof, folded FROM climb WHERE parent = {{root}}
 """
 
 
@@ -130,6 +131,7 @@ def prove_rows(rows: DataFrame, id_col: str = "doc_id", group_col: str = "lang",
 
     first = upper[0].withColumn("subroot", F.col("digest"))
     nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [first, *passes[1:], *upper[1:]]).select("node", "parent", "siblings", "subroot")
+    nodes = broadcast_if_small(nodes, BROADCAST_NODES)
     root = top.first()
     limit = spark.conf.get(_ROW_LIMIT, None)
     spark.conf.set(_ROW_LIMIT, "-1")  # a row for each leaf and step, however many there are
@@ -138,6 +140,7 @@ def prove_rows(rows: DataFrame, id_col: str = "doc_id", group_col: str = "lang",
         spark.sql(CLIMB, leaves=start, nodes=nodes, root=root.node if root else "").write.parquet(f"{work}/proofs")
     finally:
         spark.conf.unset(_ROW_LIMIT) if limit is None else spark.conf.set(_ROW_LIMIT, limit)
-    proofs = spark.read.parquet(f"{work}/proofs")
     digest = F.lit(root.digest if root else None).cast("string")
-    return proofs.select(id_col, "leaf", "subroot", digest.alias("root"), "proof", F.col("folded").alias("folded_root"), (F.col("folded") == digest).alias("verified"))
+    text = {c: F.lower(F.hex(c)) for c in ("leaf", "subroot", "proof", "folded")}
+    proofs = spark.read.parquet(f"{work}/proofs")
+    return proofs.select(id_col, text["leaf"].alias("leaf"), text["subroot"].alias("subroot"), digest.alias("root"), text["proof"].alias("proof"), text["folded"].alias("folded_root"), (text["folded"] == digest).alias("verified"))

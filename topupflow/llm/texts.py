@@ -49,16 +49,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the number of the first word of each text (one more at the end)."""
-    inside = ~SEPARATORS[data]
-    first = np.zeros(len(data) + 1, dtype=bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each run of bytes that are ``inside``, and the number of the first run of each text (one more at the end)."""
+    first = np.zeros(len(inside) + 1, dtype=bool)
     first[:-1] = inside
     first[1:-1] &= ~inside[:-1]
-    last = np.zeros(len(data) + 1, dtype=bool)
+    last = np.zeros(len(inside) + 1, dtype=bool)
     last[1:] = inside
     last[1:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = offsets[(offsets > 0) & (offsets < len(inside))]
     joined = edges[inside[edges] & inside[edges - 1]]
     first[joined] = True
     last[joined] = True
@@ -66,6 +65,16 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(last), np.searchsorted(starts, offsets)
 
 
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and the number of the first word of each text (one more at the end)."""
+    return runs(~SEPARATORS[data], offsets)
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z lower-cased and all others as they are."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all bits (in place)."""
     x ^= x >> np.uint64(30)
