@@ -120,7 +120,7 @@ def _filters(hashes: DataFrame) -> dict[int, np.ndarray]:
     dealt = hashes.mapInArrow(segments, "length long, hash long, segment long")
     found = dealt.groupBy("length", "segment").applyInArrow(filled, "length long, segment long, bits binary")
     filters = {length: np.zeros(n, np.uint64) for length, n in sizes.items()}
-    for row in found.toLocalIterator():
+    for row in found.collect():  # FILTER_WORDS bounds their size
         bits = np.frombuffer(row.bits, np.uint64)
         filters[row.length][row.segment * SEGMENT : row.segment * SEGMENT + len(bits)] = bits
     return filters
