@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from topupflow.llm.components import connected_components
 from topupflow.llm.texts import mix, slices, span_hashes, utf8, window_hashes, window_starts, words
+from topupflow.operators.lookup import broadcast_if_small
 from topupflow.session import checkpoint_root, new_work_dir
 
 SHINGLE = 5
@@ -37,6 +38,8 @@ HUBS = 3
 BLOCK, BLOCK_BYTES = 4096, 1 << 25
 #: Agreeing places below which two texts are not compared further: five deviations below 0.8.
 LEAST_AGREEING = 60
+#: Texts to compare whose digests (16 bytes) are sent to all tasks; more are found by shuffling.
+BROADCAST_TEXTS = 2_000_000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -154,16 +157,30 @@ def _links_in(block: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
 
-def _links_across_classes(crowd: DataFrame, classes: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of at least ``similarity`` that join the classes of those groups in ``crowd`` that hold several."""
-    placed = crowd.where("size > 2").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "digest"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES))
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks.alias("blocks")).where("least != most").select("band", "blocks")
-    members = placed.join(split, "band").join(described, "digest").withColumn("own", F.pmod(F.xxhash64("digest"), "blocks"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    members = members.select("band", "digest", "component", "signature", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return members.groupBy("band", "low", "high").applyInArrow(lambda block: _links_in(block, similarity), "a binary, b binary").distinct()
+def _blocks_to_compare(placed: DataFrame) -> DataFrame:
+    """Every text of a group that holds several classes, once for each pair of blocks that it is compared in.
+
+    A large class fills blocks of its own, which are compared with those of other classes
+    but never with each other. So a stray text in a large group meets each of its blocks
+    once and does not multiply them. Small classes share blocks.
+    """
+    need = F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)
+    classes = placed.groupBy("band", "component").agg(need.alias("need"))
+    shared = classes.groupBy("band").agg(F.ceil(F.sum(F.when(F.col("need") <= 1, F.col("need")))).alias("shared"), F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    of_class = classes.join(shared, "band").select("band", "component", F.ceil("need").alias("own"), "shared")
+    alone = F.col("own") > 1
+    number = F.when(alone, F.pmod(F.xxhash64("digest"), "own")).otherwise(F.pmod(F.xxhash64("component"), "shared"))
+    members = placed.join(of_class, ["band", "component"]).withColumn("block", F.struct(F.when(alone, F.col("component")).alias("only"), number.alias("number")))
+    blocks = members.select("band", "block").distinct()
+    other = blocks.withColumnRenamed("block", "other")
+    pairs = blocks.join(other, "band").where("block.only IS NULL OR other.only IS NULL OR block.only != other.only")
+    return members.join(pairs, ["band", "block"]).select("band", "digest", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _links_in_blocks(blocks: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of at least ``similarity`` that join the classes of each pair of blocks."""
+    pairs = blocks.join(described, "digest").groupBy("band", "low", "high")
+    return pairs.applyInArrow(lambda block: _links_in(block, similarity), "a binary, b binary").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,26 +213,38 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     hubs = crowd.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("hubs")).select("band", F.explode("hubs").alias("hub"))
     pairs = crowd.join(hubs, "band").where("digest != hub").select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
-    def with_texts(pairs: DataFrame, column: str) -> DataFrame:
-        """The pairs with a column of both texts, as ``x`` and ``y``."""
-        of = distinct.agg(F.first(column).alias("x"))
-        return pairs.join(of.withColumnRenamed("digest", "a"), "a").join(of.select(F.col("digest").alias("b"), F.col("x").alias("y")), "b")
+    def described(digests: DataFrame) -> DataFrame:
+        """Signature and shingles of the given texts alone; the others are not shuffled while these are few."""
+        few = broadcast_if_small(digests.select("digest").distinct(), BROADCAST_TEXTS)
+        return texts.join(few, "digest", "left_semi").groupBy("digest").agg(F.first("signature").alias("signature"), F.first("shingles").alias("shingles"))
+
+    def with_texts(pairs: DataFrame, of: DataFrame) -> DataFrame:
+        """The pairs with what ``of`` holds of both texts, as ``x`` and ``y``."""
+        x, y = of.toDF("a", "x"), of.toDF("b", "y")
+        return pairs.join(x, "a").join(y, "b")
 
     @F.pandas_udf("int")
     def agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
         x, y = (np.frombuffer(b"".join(column), np.uint8).reshape(-1, PLACES) for column in (a, b))
         return pd.Series((x == y).sum(axis=1))
 
-    likely = with_texts(pairs, "signature").where(agreeing("x", "y") >= LEAST_AGREEING).select("a", "b")
+    with_texts(pairs, distinct.agg(F.first("signature"))).where(agreeing("x", "y") >= LEAST_AGREEING).select("a", "b").write.parquet(f"{work}/likely")
+    likely = spark.read.parquet(f"{work}/likely")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [probability_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    links = with_texts(likely, "shingles").select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
+    compared = described(likely.select(F.explode(F.array("a", "b")).alias("digest"))).select("digest", "shingles")
+    links = with_texts(likely, compared).select("a", "b", "x", "y").mapInArrow(verified, "a binary, b binary")
     first = connected_components(links)
-    rest = _links_across_classes(crowd, first, distinct.agg(F.first("signature").alias("signature"), F.first("shingles").alias("shingles")), similarity)
+
+    # Groups whose texts are not all in one class yet are compared in full.
+    placed = crowd.where("size > 2").join(first.withColumnRenamed("node", "digest"), "digest", "left")
+    _blocks_to_compare(placed.withColumn("component", F.coalesce("component", "digest"))).write.parquet(f"{work}/blocks")
+    blocks = spark.read.parquet(f"{work}/blocks")
+    rest = _links_in_blocks(blocks, described(blocks), similarity)
     found = connected_components(rest.union(first.select("node", "component")))
 
     by_text = texts.select("doc", "digest").join(found.withColumnRenamed("node", "digest"), "digest", "left").select("doc", F.coalesce("component", "digest").alias("class"))
