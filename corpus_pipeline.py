@@ -47,7 +47,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Keep one document of each class of near-duplicates, the one with the smallest id."""
     rows = _keyed(docs)
     kept = near_duplicate_classes(rows.select("key", "text"), id_col="key").select(F.col("class_id").alias("key")).distinct()
-    return rows.select("row", "key").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # With keys of one type, the join and the removal of repeated rows share one shuffle of the texts.
+    rows = rows.select("row", F.col("key").cast(kept.schema["key"].dataType).alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
