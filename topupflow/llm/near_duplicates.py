@@ -35,7 +35,7 @@ PLACES = BANDS * ROWS
 #: Members of a group that all others are compared with.
 HUBS = 3
 #: Texts of a group, and bytes of their shingles, that one task compares with as many others at a time.
-BLOCK, BLOCK_BYTES = 4096, 1 << 25
+BLOCK, BLOCK_BYTES = 2048, 1 << 23
 #: Agreeing places below which two texts are not compared further: five deviations below 0.8.
 LEAST_AGREEING = 60
 #: Texts to compare whose digests (16 bytes) are sent to all tasks; more are found by shuffling.
@@ -136,7 +136,7 @@ def _links_in(block: pa.Table, similarity: float) -> pa.Table:
     classes = pd.factorize(pd.Series(block.column("component").to_pylist()))[0]
     sizes = np.array([len(t) for t in texts])
     known, codes = np.unique(np.concatenate(texts), return_inverse=True)
-    coded = np.split(codes, np.cumsum(sizes)[:-1])
+    coded = np.split(codes.astype(np.int32), np.cumsum(sizes)[:-1])
     repeats = np.array([bool((t[1:] == t[:-1]).any()) for t in texts])
     own, found = np.zeros(len(known), dtype=bool), []
     for i in range(len(texts)):
