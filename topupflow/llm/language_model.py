@@ -28,8 +28,7 @@ from topupflow.session import new_work_dir
 #: Stand before the first word of a text and after its last one.
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Text whose words share a shard of the vocabulary, and tokens whose pairs share a shard of pairs.
-SHARD_BYTES, SHARD_TOKENS = 1 << 26, 1 << 22
-SLICE_BYTES = 4 << 20
+SHARD_BYTES, SHARD_TOKENS = 1 << 25, 1 << 21
 #: Discounts of counts 1, 2 and more where a corpus is too small to estimate them.
 DISCOUNTS = np.array([0.5, 1.0, 1.5])
 
@@ -222,7 +221,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     counted = "shard long, keys binary, v0 binary"
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
+        for part in slices(batches):
             keys, n = np.unique(np.append(tokens(part.column(1))[0], np.full(part.num_rows, BEGIN)), return_counts=True)
             yield _dealt((keys >> np.uint64(64 - bits) if bits else keys * np.uint64(0)).astype(np.int64), keys, n)
 
@@ -241,7 +240,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
         raise ValueError(f"{n_places} different words are too many for 64-bit keys of pairs")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
+        for part in slices(batches):
             found, sizes = tokens(part.column(1))
             known, at = np.unique(np.append(found, BEGIN), return_inverse=True)
             places = shards.find(known)
@@ -307,7 +306,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *[T.StructField(n, t) for n, t in fields]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
+        for part in slices(batches):
             found = model.score(part.column(1))
             found["perplexity"] = 10 ** np.minimum(-found["score"] / found["n_tokens"], 300)
             yield pa.RecordBatch.from_arrays([part.column(0), *[pa.array(found[n]) for n, _ in fields]], names=schema.names)
