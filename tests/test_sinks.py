@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topupflow.schemas import RANKING_COLUMNS, RANKING_TABLE_SCHEMA
+from topupflow.sinks import batch_table
 from topupflow.sinks.counter_store import CounterStore
 from topupflow.sinks.publish import publish_lines, read_published
 from topupflow.sinks.ranking_table import (
@@ -26,20 +27,18 @@ def as_dict(df):
     return {(r.hash_key, r.field): r.value for r in df.collect()}
 
 
-def test_counter_store_replay_and_compaction(spark, scratch_dir):
+def test_counter_store_replays_and_folds_its_batches(spark, scratch_dir, streaming_run):
     store = CounterStore(spark, os.path.join(scratch_dir, "store"))
-    store.initialize(spark.createDataFrame([("d1", "count", 2.0), ("cache", "k", 1500.0)], COUNTERS))
-    b0 = spark.createDataFrame([("d1", "count", 3.0), ("d1minute", "d1m", 1.0)], COUNTERS)
-    b1 = spark.createDataFrame([("d1", "count", 1.0)], COUNTERS)
-    store.add_batch(b0, 0)
-    store.add_batch(b0, 0)
-    store.add_batch(b1, 1)
-    expect = {("d1", "count"): 6.0, ("cache", "k"): 1500.0, ("d1minute", "d1m"): 1.0}
-    assert as_dict(store.read()) == expect
-    store.compact()
-    assert as_dict(store.read()) == expect
-    store.add_batch(spark.createDataFrame([("d1", "count", 4.0)], COUNTERS), 2)
-    assert as_dict(store.read())[("d1", "count")] == 10.0
+    stored = spark.createDataFrame([("d1", "count", 2.0), ("cache", "k", 1500.0), ("text", "no number", None)], COUNTERS)
+    store.initialize(stored)
+    store.initialize(stored)
+    total = 2.0
+    for batch_id in range(5):
+        batch = spark.createDataFrame([("d1", "count", 3.0 + batch_id), ("d1minute", "d1m", 1.0)], COUNTERS)
+        store.add_batch(batch, batch_id)
+        store.add_batch(batch, batch_id)
+        total += 3.0 + batch_id
+        assert as_dict(store.read()) == {("d1", "count"): total, ("cache", "k"): 1500.0, ("text", "no number"): 0.0, ("d1minute", "d1m"): batch_id + 1.0}
 
 
 def wide_row(hour, *pairs):
@@ -101,23 +100,25 @@ def test_publish_round_trip_keeps_text(spark, scratch_dir):
     assert back.where(F.col("key").isNotNull()).count() == 0
 
 
-def test_batch_table_reads_latest_committed_attempt(spark, scratch_dir):
-    from pyspark.sql import types as T
+@pytest.fixture()
+def streaming_run(spark, monkeypatch):
+    """Batches as a streaming query writes them, with two to a part."""
+    monkeypatch.setattr(batch_table, "FOLD_EVERY", 2)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "a-query")
+    yield
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
 
-    from topupflow.sinks.batch_table import read_batches, write_batch
 
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+def test_a_replayed_batch_takes_the_place_of_its_first_attempt(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
-    write_batch(spark.createDataFrame([("a", 1)], schema), table, 0)
-    write_batch(spark.createDataFrame([("b", 2)], schema), table, 1)
-    # An attempt that crashed after writing data but before its commit record.
-    spark.createDataFrame([("a", 99)], schema).write.parquet(
-        os.path.join(table, "data", "batch_id=0", "attempt=99999999999999999999-crashed")
-    )
-    assert sorted(tuple(r) for r in read_batches(spark, table, schema).collect()) == [("a", 1, 0), ("b", 2, 1)]
-    write_batch(spark.createDataFrame([("a", 5)], schema), table, 0)
-    assert sorted(tuple(r) for r in read_batches(spark, table, schema).collect()) == [("a", 5, 0), ("b", 2, 1)]
-    assert read_batches(spark, os.path.join(scratch_dir, "none"), schema).count() == 0
+    read = lambda: sorted(tuple(r) for r in batch_table.read_batches(spark, table, schema).select("k", "v", "batch_id").collect())
+    schema = spark.createDataFrame([("a", 1)], "k string, v long").schema
+    assert read() == []
+    for batch_id, value in ((0, 1), (1, 2), (0, 5)):
+        batch_table.write_batch(spark.createDataFrame([("a", value)], schema), table, batch_id)
+    with pytest.raises(Exception, match="lost"):
+        batch_table.write_batch(spark.range(1).select(F.raise_error(F.lit("lost")).alias("k"), F.col("id").alias("v")), table, 2)
+    assert read() == [("a", 2, 1), ("a", 5, 0)]
 
 
 def recorded(folder):
@@ -170,23 +171,13 @@ def test_absolute_counter_push_closes_clients(spark, scratch_dir):
     assert recorded(bad_dir).count("close") >= 1
 
 
-def test_latest_per_key_snapshots_keep_results(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    from topupflow.sinks.batch_table import compact_latest_per_key, read_latest_per_key, write_batch
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = os.path.join(scratch_dir, "totals")
-
-    def latest():
-        return sorted(tuple(r) for r in read_latest_per_key(spark, table, schema, ["k"], ["v"]).collect())
-
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
-    write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
-    before = latest()
-    compact_latest_per_key(spark, table, schema, ["k"], ["v"])
-    assert latest() == before == [("a", 2), ("b", 1)]
-    write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), table, 2)
-    compact_latest_per_key(spark, table, schema, ["k"], ["v"])
-    write_batch(spark.createDataFrame([("a", 9)], schema), table, 3)
-    assert latest() == [("a", 9), ("b", 7), ("c", 1)]
+def test_latest_values_stay_when_batches_are_folded(spark, scratch_dir, streaming_run):
+    table, schema = os.path.join(scratch_dir, "totals"), spark.createDataFrame([("a", 1)], "k string, v long").schema
+    latest = lambda rows: batch_table.latest_per_key(rows, ["k"], ["v"])
+    want = {}
+    for batch_id, batch in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"b": 7, "c": 1}, {}, {"a": 9}]):
+        batch_table.write_batch(spark.createDataFrame(list(batch.items()), schema), table, batch_id, latest)
+        want |= batch
+        stored = batch_table.read_batches(spark, table, schema)
+        assert {r.k: r.v for r in latest(stored).collect()} == want
+    assert not [path for path in stored.inputFiles() if "/part=0/" in path or "/part=1/" in path]

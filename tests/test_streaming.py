@@ -11,9 +11,13 @@ from topupflow.operators import counters, facts, offsets, reports
 from topupflow.plans import io_jobs, jobs
 from topupflow.plans.backfill import run_backfill
 from topupflow.plans.inputs import RechargeInputs
+from topupflow.schemas import RANKING_TABLE_SCHEMA
+from topupflow.sinks import batch_table
 from topupflow.streaming import totals
 from topupflow.streaming.app import RechargeReportApp, ReportOutputs
 from topupflow.streaming.handlers import run_batch_handlers
+from topupflow.sources import log as log_source
+from topupflow.sources.counters import stored_counters
 from topupflow.streaming.source import file_log_stream, stage_topic_files
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -44,14 +48,14 @@ def test_daily_totals_survive_a_restart(spark, small, scratch_dir):
 
     stage_topic_files(early, os.path.join(topic, "part-a"), max_records_per_file=400)
     q = totals.start_running_totals(
-        stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END, compact_every=1
+        stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END
     )
     q.awaitTermination()
     first = totals.latest_totals(spark, sink, "daily").count()
 
     stage_topic_files(late, os.path.join(topic, "part-b"), max_records_per_file=400)
     q = totals.start_running_totals(
-        stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END, compact_every=1
+        stream_facts(file_log_stream(spark, topic + "/*"), inp), "daily", sink, ckpt, RUN_TO_END
     )
     q.awaitTermination()
     got = rows(totals.latest_totals(spark, sink, "daily"), "day_key", "orders", "amount", "successes")
@@ -59,26 +63,19 @@ def test_daily_totals_survive_a_restart(spark, small, scratch_dir):
     assert first > 0 and got == expect
 
 
-def test_hourly_ranking_compacts_and_survives_a_restart(spark, small, scratch_dir):
+def test_hourly_ranking_folds_its_batches_and_survives_a_restart(spark, small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLD_EVERY", 2)
     inp = RechargeInputs(spark, small)
     split = inp.log.agg(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
     topic = os.path.join(scratch_dir, "topic")
-    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    sink, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
     cols = ("hour_key", "rank", "province", "orders", "success_rate")
-
-    def run():
-        q = totals.start_hourly_ranking(
-            stream_facts(file_log_stream(spark, topic + "/*"), inp), state, ckpt, trigger=RUN_TO_END, compact_every=2
-        )
-        q.awaitTermination()
-
-    stage_topic_files(inp.log.where(F.unix_millis("timestamp") <= split), os.path.join(topic, "part-a"), max_records_per_file=400)
-    run()
-    stage_topic_files(inp.log.where(F.unix_millis("timestamp") > split), os.path.join(topic, "part-b"), max_records_per_file=400)
-    run()
-    assert os.path.isdir(os.path.join(state, "hour_ranking", "snapshots"))
-    got = rows(totals.read_hourly_ranking(spark, state), *cols)
-    assert got == rows(jobs.top_provinces_per_hour(spark, small), *cols)
+    for part, records in (("part-a", F.unix_millis("timestamp") <= split), ("part-b", F.unix_millis("timestamp") > split)):
+        stage_topic_files(inp.log.where(records), os.path.join(topic, part), max_records_per_file=400)
+        stream = stream_facts(file_log_stream(spark, topic + "/*"), inp)
+        totals.start_running_totals(stream, "hour_province", sink, ckpt, RUN_TO_END).awaitTermination()
+    assert totals.read_batches(spark, sink, totals.report_schema("hour_province")).where("batch_id = -1").count() > 0
+    assert rows(totals.read_hourly_ranking(spark, sink), *cols) == rows(jobs.top_provinces_per_hour(spark, small), *cols)
 
 
 @pytest.mark.parametrize(
@@ -118,7 +115,7 @@ def test_replayed_batch_changes_nothing(spark, small, scratch_dir):
     inp = RechargeInputs(spark, small)
     outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true",
                             "HOUR_RANKING", DERBY)
-    app = RechargeReportApp(inp.dim, outputs, compact_every=1)
+    app = RechargeReportApp(inp.dim, outputs)
     first = inp.log.where(F.col("partition") < 6)
     second = inp.log.where(F.col("partition") >= 6)
     app.process_batch(first, 0)
@@ -129,7 +126,6 @@ def test_replayed_batch_changes_nothing(spark, small, scratch_dir):
     assert rows(app.counters(), "hash_key", "field", "value") == expect
     assert spark.read.jdbc(outputs.jdbc_url, outputs.ranking_table, properties=DERBY).count() == ranking_rows
     assert expect == rows(counters.counter_layout(inp.facts), "hash_key", "field", "value")
-    assert os.path.isdir(os.path.join(outputs.ledger, "snapshots"))
     ledger = rows(app.ledger(), "topic", "partition", "until_offset")
     assert ledger == rows(offsets.end_offsets(inp.log), "topic", "partition", "until_offset")
 
@@ -139,7 +135,7 @@ def test_application_that_fails_between_two_sinks_goes_on_without_loss(spark, sm
     outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true", "HOUR_RANKING", DERBY)
     topic = os.path.join(scratch_dir, "topic")
     stage_topic_files(inp.log, topic, max_records_per_file=700)
-    app = RechargeReportApp(inp.dim, outputs, compact_every=1)
+    app = RechargeReportApp(inp.dim, outputs)
     write_ranking = app.write_ranking
 
     def fails_once(classified, batch_id):
@@ -150,7 +146,7 @@ def test_application_that_fails_between_two_sinks_goes_on_without_loss(spark, sm
     app.write_ranking = fails_once
     with pytest.raises(Exception, match="database gone"):
         app.start(file_log_stream(spark, topic), os.path.join(scratch_dir, "ckpt"), RUN_TO_END).awaitTermination()
-    app = RechargeReportApp(inp.dim, outputs, compact_every=1)
+    app = RechargeReportApp(inp.dim, outputs)
     app.start(file_log_stream(spark, topic), os.path.join(scratch_dir, "ckpt"), RUN_TO_END).awaitTermination()
     expect = rows(counters.counter_layout(inp.facts), "hash_key", "field", "value")
     assert rows(app.counters(), "hash_key", "field", "value") == expect
@@ -234,14 +230,53 @@ def test_offset_ledger_update_merges(spark, small):
         assert value == max(v for v in (ends.get(key), stored.get(key)) if v is not None)
 
 
-def test_backfill_reruns_without_doubling(spark, small):
-    got = rows(io_jobs.recharge_report_backfill(spark, small), "hash_key", "field", "value")
-    assert got == rows(jobs.counter_layout(spark, small), "hash_key", "field", "value")
+def test_backfill_reruns_without_doubling(spark, small, scratch_dir):
+    for _ in range(2):
+        got = rows(io_jobs.recharge_report_backfill(spark, small, scratch_dir), "hash_key", "field", "value")
+        assert got == rows(jobs.counter_layout(spark, small), "hash_key", "field", "value")
+        outputs = ReportOutputs(scratch_dir)
+        ranked = batch_table.read_batches(spark, outputs.ranking, RANKING_TABLE_SCHEMA)
+        assert rows(ranked, "hourtime", "pro_one") == rows(jobs.ranking_wide_rows(spark, small), "hourtime", "pro_one")
 
 
-def test_counter_store_merge_job(spark, small):
-    from topupflow.sources.counters import stored_counters
+def resumed(inp):
+    """The counter store after taking over, by a join of batch reports."""
+    unread = log_source.resume_from_ledger(inp.log, inp.parsed_ledger, "topup-report").select("partition", "offset")
+    new = counters.counter_layout(inp.facts.join(unread, ["partition", "offset"], "left_semi"))
+    return rows(counters.merge_counters(stored_counters(inp.counter_store), new), "hash_key", "field", "value")
+
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_taking_over_counts_unread_records_once(spark, data_root, scratch_dir, scale):
+    data_dir = os.path.join(data_root, scale)
+    inp = RechargeInputs(spark, data_dir)
+    want = resumed(inp)
+    assert want != rows(stored_counters(inp.counter_store).fillna(0.0), "hash_key", "field", "value")
+    for _ in range(2):  # the second run finds nothing new
+        assert rows(io_jobs.recharge_report_resume(spark, data_dir, scratch_dir), "hash_key", "field", "value") == want
+    app = RechargeReportApp(inp.dim, ReportOutputs(os.path.join(scratch_dir, "out")))
+    ledger = rows(offsets.offset_ledger_update(inp.log, inp.parsed_ledger, "topup-report"), "topic", "partition", "until_offset")
+    assert rows(app.ledger(), "topic", "partition", "until_offset") == ledger
+
+
+def test_taking_over_survives_a_crash_between_sinks(spark, small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(io_jobs._staged_stream, "__defaults__", (200, None))
+    write_ranking, calls = RechargeReportApp.write_ranking, []
+
+    def fails_once(app, classified, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("sink gone")
+        write_ranking(app, classified, batch_id)
+
+    monkeypatch.setattr(RechargeReportApp, "write_ranking", fails_once)
+    with pytest.raises(Exception, match="sink gone"):
+        io_jobs.recharge_report_resume(spark, small, scratch_dir)
+    got = rows(io_jobs.recharge_report_resume(spark, small, scratch_dir), "hash_key", "field", "value")
+    assert calls[1] == calls[2] and got == resumed(RechargeInputs(spark, small))
+
+
+def test_counter_store_merge_job(spark, small):
     merged = {(r.hash_key, r.field): r.value for r in io_jobs.counter_store_merge(spark, small).collect()}
     expect = {(r.hash_key, r.field): r.value or 0.0
               for r in stored_counters(RechargeInputs(spark, small).counter_store).collect()}
@@ -251,12 +286,14 @@ def test_counter_store_merge_job(spark, small):
     assert all(merged[k] == pytest.approx(v) for k, v in expect.items())
 
 
-def test_ranking_table_jobs(spark, small):
+@pytest.mark.parametrize("database", [False, True])
+def test_ranking_table_jobs(spark, small, scratch_dir, database):
+    urls = [(f"jdbc:derby:{scratch_dir}/{name};create=true", DERBY) if database else () for name in ("append", "upsert")]
     inp = RechargeInputs(spark, small)
     stored = inp.hour_ranking.count()
     new = jobs.ranking_wide_rows(spark, small)
-    assert io_jobs.ranking_table_append(spark, small).count() == stored + new.count()
-    upserted = io_jobs.ranking_table_upsert(spark, small)
+    assert io_jobs.ranking_table_append(spark, small, *urls[0]).count() == stored + new.count()
+    upserted = io_jobs.ranking_table_upsert(spark, small, *urls[1])
     new_hours = {r.hourtime for r in new.select("hourtime").collect()}
     kept = inp.hour_ranking.where(~F.col("hourtime").isin(list(new_hours))).count()
     assert upserted.count() == kept + len(new_hours)

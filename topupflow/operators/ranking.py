@@ -129,3 +129,8 @@ def ranking_table_exploded(table: DataFrame) -> DataFrame:
             F.col("row_count").cast("bigint").alias("row_count"),
         )
     )
+
+
+def replace_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The ranking table with ``new`` in place of all stored rows of its hours."""
+    return stored.join(new.select("hourtime").distinct(), "hourtime", "left_anti").unionByName(new)

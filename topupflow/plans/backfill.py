@@ -40,9 +40,11 @@ def run_backfill(
     store = CounterStore(log.sparkSession, outputs.counters)
     store.add_batch(counters.counter_layout(fact_rows), batch_id)
 
-    if outputs.jdbc_url is not None:
-        rates = reports.hour_province_success_rate(fact_rows)
-        wide = ranking.ranking_wide_rows(ranking.ranking_list(ranking.top_provinces_per_hour(rates, k)))
+    rates = reports.hour_province_success_rate(fact_rows)
+    wide = ranking.ranking_wide_rows(ranking.ranking_list(ranking.top_provinces_per_hour(rates, k)))
+    if outputs.jdbc_url is None:
+        write_batch(wide, outputs.ranking, batch_id)
+    else:
         upsert_ranking_rows(wide, outputs.jdbc_url, outputs.ranking_table, outputs.jdbc_properties)
 
     write_batch(offsets.end_offsets(log, topic), outputs.ledger, batch_id)

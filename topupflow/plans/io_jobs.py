@@ -8,24 +8,25 @@ micro-batch, with ``availableNow`` so a run ends when the topic is drained.
 Given the ``work_dir`` of an earlier run, a streaming job goes on from its
 checkpoint and reads only records that are new in the log.
 
-The streaming application writes its rankings to the database at ``jdbc_url``.
-Without one, and in the other jobs, the ranking table lives in an embedded Derby
-database inside the work folder, which only a ``local`` session can use.
+Rankings go to the database at ``jdbc_url`` if a job is given one, and otherwise to a
+table in the work folder. So every job runs on a cluster without a database too.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.operators import counters, facts, offsets, ranking, reports
+from topupflow.operators.lookup import broadcast_if_small
 from topupflow.plans.backfill import run_backfill
 from topupflow.plans.inputs import RechargeInputs
 from topupflow.plans.jobs import REPORT_GROUP, ranking_wide_rows
-from topupflow.schemas import LOG_SCHEMA
+from topupflow.schemas import LOG_SCHEMA, RANKING_COLUMNS, RANKING_TABLE_SCHEMA
 from topupflow.session import new_work_dir
 from topupflow.sinks.batch_table import read_batches, read_if_present, write_batch
 from topupflow.sinks.counter_store import CounterStore
@@ -44,30 +45,27 @@ from topupflow.streaming.source import file_log_stream, stage_topic_files
 
 # Most records of one micro-batch: a staged file holds no more, and each batch reads one file.
 BATCH_RECORDS = 50_000
-DERBY_PROPS = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 RUN_TO_END = {"availableNow": True}
 
 
-def derby_url(spark: SparkSession, folder: str) -> str:
-    """A database inside ``folder`` that only this process can open."""
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("executors cannot reach an embedded database; pass jdbc_url")
-    return f"jdbc:derby:{os.path.join(folder, 'rankdb')};create=true"
+def _staged_stream(spark: SparkSession, inp: RechargeInputs, work: str, batch_records: int = BATCH_RECORDS, starts: DataFrame | None = None) -> DataFrame:
+    """The topic as a stream of files; those of an earlier run stay, and records after their last offsets join them.
 
-
-def _staged_stream(spark: SparkSession, inp: RechargeInputs, work: str, batch_records: int = BATCH_RECORDS) -> DataFrame:
-    """The topic as a stream of files; those of an earlier run stay, and new records join them."""
+    ``starts`` (``topic, partition, until_offset``) holds positions that were consumed elsewhere.
+    """
     folder = os.path.join(work, "topic")
     staged, log = read_if_present(spark, f"{folder}/*", LOG_SCHEMA), inp.log
-    if staged is not None:
-        log = log.join(staged.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+    ends = [d for d in (starts, staged and offsets.end_offsets(staged, inp.topic)) if d is not None]
+    if ends:
+        read = reduce(DataFrame.unionByName, ends).groupBy("topic", "partition").agg(F.max("until_offset").alias("until"))
+        log = log.join(broadcast_if_small(read), ["topic", "partition"], "left").where("until IS NULL OR offset >= until").select(*LOG_SCHEMA.fieldNames())
     stage_topic_files(log, os.path.join(folder, uuid.uuid4().hex), inp.topic, batch_records)
     return file_log_stream(spark, f"{folder}/*", max_files_per_trigger=1)
 
 
 def _stream_facts(records: DataFrame, inp: RechargeInputs) -> DataFrame:
     """Facts of a stream; the staged topic holds each position once, so no stateful dedupe."""
-    classified = facts.classify_records(records, inp.dim.cache(), inp.topic, inp.zone)
+    classified = facts.classify_records(records, inp.dim, inp.topic, inp.zone, inp.dim_rows)
     return facts.fact_details(classified, dedupe=False).select(*facts.FACT_COLUMNS)
 
 
@@ -89,7 +87,7 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, folder).select("value")
 
 
-def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_ledger_update(spark: SparkSession, data_dir: str, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The report group's positions after a run over the whole log, merged with its stored ledger.
 
     The run writes every report first (quarantine, counters, rankings) and the
@@ -97,7 +95,7 @@ def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "ledger")
-    outputs = ReportOutputs(os.path.join(work, "out"), derby_url(spark, work), "HOUR_RANKING", DERBY_PROPS)
+    outputs = ReportOutputs(os.path.join(work, "out"), jdbc_url, jdbc_properties=jdbc_properties or {})
     run_backfill(inp.log, inp.dim, outputs, 0, inp.topic)
     run_ends = (
         read_batches(spark, outputs.ledger, LEDGER_SCHEMA)
@@ -113,43 +111,49 @@ def offset_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counters plus the whole log's deltas, written back to the store."""
     inp = RechargeInputs(spark, data_dir)
-    store = CounterStore(spark, os.path.join(new_work_dir(spark, "counters"), "store"))
+    store = CounterStore(spark, new_work_dir(spark, "counters"))
     store.initialize(stored_counters(inp.counter_store))
     store.add_batch(counters.counter_layout(inp.facts), 0)
-    store.compact()
     return store.read()
 
 
-def _ranking_db(spark: SparkSession, inp: RechargeInputs, purpose: str) -> tuple[str, str]:
-    work = new_work_dir(spark, purpose)
-    url = derby_url(spark, work)
-    create_ranking_table(inp.hour_ranking, url, "HOUR_RANKING", DERBY_PROPS)
-    return work, url
-
-
-def ranking_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_table_append(spark: SparkSession, data_dir: str, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The stored ranking table after appending the whole log's hourly rows."""
-    inp = RechargeInputs(spark, data_dir)
-    work, url = _ranking_db(spark, inp, "ranking-append")
-    rows = ranking_wide_rows(spark, data_dir)
-    append_ranking_rows(rows, url, "HOUR_RANKING", 0, DERBY_PROPS)
-    return read_ranking_table(spark, url, "HOUR_RANKING", DERBY_PROPS)
-
-
-def ranking_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp, rows = RechargeInputs(spark, data_dir), ranking_wide_rows(spark, data_dir)
+    if jdbc_url:
+        create_ranking_table(inp.hour_ranking, jdbc_url, "HOUR_RANKING", jdbc_properties)
+        append_ranking_rows(rows, jdbc_url, "HOUR_RANKING", 0, jdbc_properties)
+        return read_ranking_table(spark, jdbc_url, "HOUR_RANKING", jdbc_properties)
+    table = new_work_dir(spark, "ranking-append")
+    write_batch(inp.hour_ranking, table, 0, run="stored")
+    write_batch(rows, table, 0)
+    return read_batches(spark, table, RANKING_TABLE_SCHEMA).select(*RANKING_COLUMNS)
+
+
+def ranking_table_upsert(spark: SparkSession, data_dir: str, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The stored ranking table with each computed hour's rows replaced."""
+    inp, rows = RechargeInputs(spark, data_dir), ranking_wide_rows(spark, data_dir)
+    if jdbc_url:
+        create_ranking_table(inp.hour_ranking, jdbc_url, "HOUR_RANKING", jdbc_properties)
+        upsert_ranking_rows(rows, jdbc_url, "HOUR_RANKING", jdbc_properties)
+        return read_ranking_table(spark, jdbc_url, "HOUR_RANKING", jdbc_properties)
+    work = new_work_dir(spark, "ranking-upsert")
+    rows.write.parquet(os.path.join(work, "new"))
+    new = spark.read.parquet(os.path.join(work, "new"))
+    ranking.replace_hours(inp.hour_ranking, new).write.parquet(os.path.join(work, "table"))
+    return spark.read.parquet(os.path.join(work, "table"))
+
+
+def recharge_report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict | None = None,
+) -> DataFrame:
+    """All reports as one batch; returns the counter store. Another run in the same ``work_dir`` replaces this one."""
     inp = RechargeInputs(spark, data_dir)
-    work, url = _ranking_db(spark, inp, "ranking-upsert")
-    rows = ranking_wide_rows(spark, data_dir)
-    upsert_ranking_rows(rows, url, "HOUR_RANKING", DERBY_PROPS)
-    return read_ranking_table(spark, url, "HOUR_RANKING", DERBY_PROPS)
-
-
-def recharge_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reports as one batch; returns the counter store."""
-    inp = RechargeInputs(spark, data_dir)
-    work = new_work_dir(spark, "backfill")
-    outputs = ReportOutputs(work, derby_url(spark, work), "HOUR_RANKING", DERBY_PROPS)
+    outputs = ReportOutputs(work_dir or new_work_dir(spark, "backfill"), jdbc_url, jdbc_properties=jdbc_properties or {})
     return run_backfill(inp.log, inp.dim, outputs, 0, inp.topic).read()
 
 
@@ -160,51 +164,56 @@ def _run_app(
     spark: SparkSession,
     data_dir: str,
     purpose: str,
-    direction: str = "top",
     work_dir: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
-):
+    direction: str = "top",
+    stored: bool = False,
+) -> RechargeReportApp:
+    """Run the application until it has read the topic; with ``stored``, from the stored offsets and counters on."""
     inp = RechargeInputs(spark, data_dir)
     work = work_dir or new_work_dir(spark, purpose)
-    database = (jdbc_url, jdbc_properties or {}) if jdbc_url else (derby_url(spark, work), DERBY_PROPS)
-    outputs = ReportOutputs(os.path.join(work, "out"), database[0], "HOUR_RANKING", database[1])
-    app = RechargeReportApp(inp.dim, outputs, REPORT_GROUP, inp.topic, direction=direction)
-    stream = _staged_stream(spark, inp, work)
-    query = app.start(stream, os.path.join(work, "checkpoint"), RUN_TO_END)
-    query.awaitTermination()
-    return app, outputs
+    outputs = ReportOutputs(os.path.join(work, "out"), jdbc_url, jdbc_properties=jdbc_properties or {})
+    app = RechargeReportApp(inp.dim, outputs, REPORT_GROUP, inp.topic, direction=direction, dim_rows=inp.dim_rows)
+    try:
+        if stored:
+            app.take_over(stored_counters(inp.counter_store), inp.parsed_ledger)
+        stream = _staged_stream(spark, inp, work, starts=app.ledger().drop("group_id") if stored else None)
+        app.start(stream, os.path.join(work, "checkpoint"), RUN_TO_END).awaitTermination()
+    finally:
+        app.close()
+    return app
+
+
+def recharge_report_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+    """The whole application over the streamed topic; returns the counter store."""
+    return _run_app(spark, data_dir, "report-stream", work_dir, jdbc_url, jdbc_properties).counters()
 
 
-def recharge_report_stream(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    jdbc_url: str | None = None,
-    jdbc_properties: dict | None = None,
-) -> DataFrame:
-    """The whole application over the streamed topic; returns the counter store."""
-    app, _ = _run_app(spark, data_dir, "report-stream", "top", work_dir, jdbc_url, jdbc_properties)
-    return app.counters()
+def recharge_report_resume(spark: SparkSession, data_dir: str, work_dir: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+    """Take over from an earlier system: go on at its stored offsets and add to its stored counters.
+
+    Returns the counter store. Records before a stored offset were counted by the earlier
+    system and are not read. Run again in the same ``work_dir``, after a stop or when the
+    log has grown, the job goes on where it was, and without new records changes nothing.
+    """
+    return _run_app(spark, data_dir, "report-resume", work_dir, jdbc_url, jdbc_properties, stored=True).counters()
 
 
-def stream_batch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_ranking(spark: SparkSession, data_dir: str, work_dir: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Per-batch rankings: within each micro-batch, per hour, the ten provinces with the
     fewest orders (rate unrounded), appended once per batch and hour with the batch id."""
-    app, outputs = _run_app(spark, data_dir, "batch-ranking", direction="bottom")
-    return read_ranking_table(spark, outputs.jdbc_url, outputs.ranking_table, DERBY_PROPS, with_batch=True)
+    return _run_app(spark, data_dir, "batch-ranking", work_dir, jdbc_url, jdbc_properties, "bottom").rankings()
 
 
-def stream_offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_offset_ledger(spark: SparkSession, data_dir: str, work_dir: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The ledger after every batch's reports succeeded: end offset per partition."""
-    app, _ = _run_app(spark, data_dir, "offset-ledger")
-    return app.ledger()
+    return _run_app(spark, data_dir, "offset-ledger", work_dir, jdbc_url, jdbc_properties).ledger()
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The quarantine table after the whole topic streamed through."""
-    app, _ = _run_app(spark, data_dir, "quarantine")
-    return app.quarantine()
+    return _run_app(spark, data_dir, "quarantine", work_dir, jdbc_url, jdbc_properties).quarantine()
 
 
 # --- running totals ----------------------------------------------------------
@@ -242,16 +251,11 @@ def stream_hourly_revenue_totals(spark: SparkSession, data_dir: str, work_dir: s
     return _run_totals(spark, data_dir, "hourly_revenue", work_dir)
 
 
-def stream_hourly_ranking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each whole hour's top-ten ranking, maintained from running totals."""
-    inp = RechargeInputs(spark, data_dir)
-    work = new_work_dir(spark, "hourly-ranking")
-    stream_facts = _stream_facts(_staged_stream(spark, inp, work), inp)
-    query = totals.start_hourly_ranking(
-        stream_facts, os.path.join(work, "state"), os.path.join(work, "checkpoint"), trigger=RUN_TO_END
-    )
-    query.awaitTermination()
-    return totals.read_hourly_ranking(spark, os.path.join(work, "state"))
+def stream_hourly_ranking_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each whole hour's top-ten ranking, from running totals per hour and province."""
+    work = work_dir or new_work_dir(spark, "hourly-ranking")
+    _run_totals(spark, data_dir, "hour_province", work)
+    return totals.read_hourly_ranking(spark, os.path.join(work, "totals"))
 
 
 def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = BATCH_RECORDS, every: str = "10 seconds") -> DataFrame:
@@ -287,12 +291,11 @@ def custom_batch_handlers(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = RechargeInputs(spark, data_dir)
     work = new_work_dir(spark, "handlers")
     stream = _staged_stream(spark, inp, work)
-    dim = inp.dim.cache()
     revenue_dir = os.path.join(work, "hourly_revenue")
     commits_dir = os.path.join(work, "commits")
 
     def to_facts(batch: DataFrame) -> DataFrame:
-        return facts.fact_details(facts.classify_records(batch, dim, inp.topic)).select(*facts.FACT_COLUMNS)
+        return facts.fact_details(facts.classify_records(batch, inp.dim, inp.topic, inp.zone, inp.dim_rows)).select(*facts.FACT_COLUMNS)
 
     def revenue(batch_facts: DataFrame, batch_id: int) -> None:
         write_batch(reports.hourly_revenue(batch_facts), revenue_dir, batch_id)

@@ -1,37 +1,30 @@
-"""Append-only Parquet tables written one batch at a time, safe to replay.
+"""Parquet tables that streaming queries add to batch by batch.
 
-Layout under a table folder::
+Spark writes each batch to a folder named by the run and the batch, in overwrite mode, so
+a batch replayed after a failure takes the place of its first attempt. The run is the
+streaming query, which keeps its id when it restarts from its checkpoint. A query under a
+new checkpoint counts its batches from 0 again, but in folders of its own.
 
-    data/batch_id=<n>/attempt=<a>/part-*.parquet    rows of one write attempt
-    commits/batch_id=<n>/attempt=<a>/part-*.parquet one row with the run, written after the data
-
-An attempt becomes visible only once its commit row exists, and readers take
-the latest committed attempt of each batch. A batch replayed after a failure
-writes a new attempt, so the table reads as if the batch had run once, a
-half-written attempt is never read, and nothing is ever deleted or
-overwritten.
-
-Batches belong to a run: the streaming query that writes them, which keeps its
-id when it restarts from its checkpoint, or :data:`BATCH_RUN` for batch jobs. A new
-checkpoint counts its batches from 0 again, but adds to what earlier runs
-wrote and never takes the place of it.
+Tables whose rows can be combined take a function that does it (``fold``). Every
+:data:`FOLD_EVERY` batches a run then begins a new part with the combined rows of the part
+before, and readers list and read the newest part only.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("run", T.StringType())])
-
 #: The run of everything that no streaming query writes.
 BATCH_RUN = "batch"
+FOLD_EVERY = 100
+
+_PLACE = [T.StructField("run", T.StringType()), T.StructField("part", T.IntegerType()), T.StructField("batch_id", T.LongType())]
 
 
 def current_run(spark: SparkSession) -> str:
@@ -39,21 +32,22 @@ def current_run(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or BATCH_RUN
 
 
-def _attempt_id() -> str:
-    # Sorts by time first, so the latest attempt of a batch compares greatest.
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Add ``df``'s rows as a new attempt of the current run's batch ``batch_id``; it replaces earlier attempts on read."""
-    attempt = _attempt_id()
-    part = f"batch_id={int(batch_id)}/attempt={attempt}"
-    spark = df.sparkSession
-    run = current_run(spark)
-    df.write.mode("errorifexists").parquet(os.path.join(table_dir, "data", part))
-    spark.createDataFrame([(run,)], _COMMIT_SCHEMA).write.mode("errorifexists").parquet(
-        os.path.join(table_dir, "commits", part)
-    )
+def write_batch(
+    df: DataFrame,
+    table_dir: str,
+    batch_id: int,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+    run: str | None = None,
+) -> None:
+    """Write one batch of the current run, in place of what an earlier attempt left of it."""
+    spark, run = df.sparkSession, run or current_run(df.sparkSession)
+    # Only a streaming query is sure to count its batches without gaps.
+    part = batch_id // FOLD_EVERY if fold and run != BATCH_RUN else 0
+    folder = os.path.join(table_dir, f"run={run}", f"part={part}")
+    if part and batch_id % FOLD_EVERY == 0:
+        before = _read(spark, table_dir, df.schema, [os.path.join(table_dir, f"run={run}", f"part={part - 1}")])
+        fold(before).select(*df.columns).write.mode("overwrite").parquet(os.path.join(folder, "batch_id=-1"))
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={int(batch_id)}"))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -68,79 +62,28 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         raise
 
 
-def _read_runs(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest committed attempt of every run's batches, with ``run`` and ``batch_id``.
+def _read(spark: SparkSession, table_dir: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, *_PLACE])).option("basePath", table_dir).parquet(*folders)
 
-    The commit table holds one row per attempt, so choosing attempts is a small
-    aggregate, which adaptive execution broadcasts to the data while it is small.
-    """
-    keys = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-    commits = read_if_present(spark, os.path.join(table_dir, "commits"), T.StructType(list(_COMMIT_SCHEMA.fields) + keys))
-    data = read_if_present(spark, os.path.join(table_dir, "data"), T.StructType(list(schema.fields) + keys))
-    if commits is None or data is None:
-        return spark.createDataFrame([], T.StructType(list(schema.fields) + list(_COMMIT_SCHEMA.fields) + keys[:1]))
-    latest = commits.groupBy("run", "batch_id").agg(F.max("attempt").alias("attempt"))
-    return data.join(latest, ["batch_id", "attempt"]).select(*schema.fieldNames(), "run", "batch_id")
 
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in whatever file system they are."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [str(s.getPath()) for s in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest committed attempt of every batch, with a ``batch_id`` column.
 
-    Empty (with the given schema) when nothing was committed.
-    """
-    return _read_runs(spark, table_dir, schema).drop("run")
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Rows of all runs with their ``run`` and ``batch_id``; combined rows have the batch -1. Empty if nothing was written."""
+    newest = {path: 0 for path in _found(spark, os.path.join(table_dir, "run=*"))}
+    for path in _found(spark, os.path.join(table_dir, "run=*", "part=*", "batch_id=-1", "_SUCCESS")):
+        run, part = path.split("/part=")
+        newest[run] = max(newest[run], int(part.split("/")[0]))
+    if not newest:
+        return spark.createDataFrame([], T.StructType([*schema.fields, _PLACE[0], _PLACE[2]]))
+    return _read(spark, table_dir, schema, [f"{run}/part={part}" for run, part in newest.items()]).drop("part")
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """For each run and key, the values written by the run's latest batch that wrote that key."""
     latest = batches.groupBy("run", *keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def read_latest_per_key(
-    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], values: list[str]
-) -> DataFrame:
-    """Latest values per key of a batch table, starting from its newest snapshot.
-
-    Snapshots (see :func:`compact_latest_per_key`) live in a sibling batch
-    table ``<table_dir>/snapshots`` keyed by the last batch they cover; only
-    batches after the newest snapshot are read besides it. A key that several
-    runs wrote has a row for each of them.
-    """
-    return latest_per_key(read_since_snapshot(spark, table_dir, schema), keys, values)
-
-
-def read_since_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Each run's newest snapshot and the batches it wrote afterwards (all batches if none), with ``run`` and ``batch_id``.
-
-    A snapshot in ``<table_dir>/snapshots`` is stored as the last batch it
-    covers, so combining these rows gives the same answer as combining all batches.
-    """
-    snapshots = _read_runs(spark, os.path.join(table_dir, "snapshots"), schema)
-    batches = _read_runs(spark, table_dir, schema)
-    covered = {r["run"]: r["upto"] for r in snapshots.groupBy("run").agg(F.max("batch_id").alias("upto")).collect()}
-    if not covered:
-        return batches
-    upto = F.coalesce(*[F.when(F.col("run") == run, F.lit(last)) for run, last in covered.items()], F.lit(-1))
-    return batches.where(F.col("batch_id") > upto).unionByName(snapshots.where(F.col("batch_id") == upto))
-
-
-def read_current_run(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """What :func:`read_since_snapshot` gives for the current run alone."""
-    return read_since_snapshot(spark, table_dir, schema).where(F.col("run") == current_run(spark))
-
-
-def write_snapshot(current: DataFrame, table_dir: str, last_batch: int) -> None:
-    """Store ``current`` as the snapshot covering the current run's batches up to ``last_batch``."""
-    # Cut the lineage: the snapshot must not depend on the files it summarizes.
-    write_batch(current.checkpoint(eager=True), os.path.join(table_dir, "snapshots"), int(last_batch))
-
-
-def compact_latest_per_key(
-    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], values: list[str]
-) -> None:
-    """Write the current run's latest values as a snapshot covering all its batches so far."""
-    batches = read_current_run(spark, table_dir, schema)
-    last = batches.agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        write_snapshot(latest_per_key(batches, keys, values), table_dir, int(last))

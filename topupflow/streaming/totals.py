@@ -9,21 +9,18 @@ state store, so a hot bucket costs no extra shuffle volume.
 
 Every micro-batch's updated totals go to a Parquet table one partition per
 batch (replay-safe); :func:`latest_totals` reads the current value of each key.
-The hourly ranking keeps hour-and-province totals the same way and re-ranks
-exactly the hours a batch touched.
+The hourly ranking is derived from hour-and-province totals kept the same way.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topupflow.operators import ranking
-from topupflow.sinks.batch_table import compact_latest_per_key, read_latest_per_key, write_batch
+from topupflow.sinks.batch_table import latest_per_key, read_batches, write_batch
 
 # Key and value columns of each running report.
 REPORTS = {
@@ -34,19 +31,6 @@ REPORTS = {
     "hour_province": (("hour_key", "province"), ("orders", "successes")),
 }
 
-# The hourly ranking's stored rows, and their key and value columns.
-HOURLY_RANKING_SCHEMA = T.StructType(
-    [
-        T.StructField("hour_key", T.StringType()),
-        T.StructField("rank", T.LongType()),
-        T.StructField("province", T.StringType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("success_rate", T.DoubleType()),
-    ]
-)
-RANKING_KEYS = ("hour_key", "rank")
-RANKING_VALUES = ("province", "orders", "success_rate")
-
 _TYPES = {
     "day_key": T.StringType(),
     "minute_key": T.StringType(),
@@ -91,22 +75,17 @@ def start_running_totals(
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
-    compact_every: int = 100,
 ) -> StreamingQuery:
     """Start a query that keeps ``report`` totals and writes each batch's updates to ``sink_dir``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every 10
-    seconds). The query resumes from ``checkpoint_dir`` after a stop. Every
-    ``compact_every`` batches the sink's current totals are written as a
-    snapshot, so reading it never scans more than that many batches.
+    seconds). The query resumes from ``checkpoint_dir`` after a stop.
     """
     columns = [f.name for f in report_schema(report).fields]
     keys, values = REPORTS[report]
 
     def write_updates(updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates.select(*columns), sink_dir, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_latest_per_key(updates.sparkSession, sink_dir, report_schema(report), list(keys), list(values))
+        write_batch(updates.select(*columns), sink_dir, batch_id, lambda rows: latest_per_key(rows, list(keys), list(values)))
 
     writer = (
         running_aggregate(facts, report)
@@ -127,79 +106,14 @@ def latest_totals(spark: SparkSession, sink_dir: str, report: str) -> DataFrame:
     all queries that wrote to ``sink_dir`` are added up.
     """
     keys, values = REPORTS[report]
-    latest = read_latest_per_key(spark, sink_dir, report_schema(report), list(keys), list(values))
+    latest = latest_per_key(read_batches(spark, sink_dir, report_schema(report)), list(keys), list(values))
     return latest.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def start_hourly_ranking(
-    facts: DataFrame,
-    work_dir: str,
-    checkpoint_dir: str,
-    k: int = 10,
-    direction: str = "top",
-    trigger: dict | None = None,
-    compact_every: int = 100,
-) -> StreamingQuery:
-    """Keep hour-and-province totals and the ranking of every hour they touch.
-
-    Totals live in Spark state. Each batch appends its updated totals to a
-    table laid out one folder per hour, reads back only the folders of the
-    hours it touched (a handful of keys per batch), ranks those hours and
-    records their rankings as the batch's output. Reading an hour costs the
-    batches that updated that hour, never the whole history.
-
-    The ranking output is a batch table keyed by ``(hour_key, rank)``: an
-    hour's set of provinces only grows, so once a rank is filled it stays
-    filled and the latest batch that ranked an hour rewrote every rank it
-    has. That makes the latest row per key exact, so the table is compacted
-    into snapshots every ``compact_every`` batches like the other sinks.
-    Rankings of different checkpoints cannot be added up: give each its own ``work_dir``.
-    """
-    totals_dir = os.path.join(work_dir, "hour_province_totals")
-    ranking_dir = os.path.join(work_dir, "hour_ranking")
-    schema = report_schema("hour_province")
-    stored_schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-    def rerank(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
-            "append"
-        ).partitionBy("hour_key").parquet(totals_dir)
-        hours = [r["hour_key"] for r in updates.select("hour_key").distinct().collect()]
-        if not hours:
-            return
-        touched = [os.path.join(totals_dir, f"hour_key={h}") for h in hours]
-        current = (
-            spark.read.schema(stored_schema)
-            .option("basePath", totals_dir)
-            .parquet(*touched)
-            .groupBy("hour_key", "province")
-            .agg(F.max_by(F.struct("orders", "successes"), F.col("batch_id")).alias("_v"))
-            .select("hour_key", "province", "_v.orders", "_v.successes")
-        )
-        write_batch(ranking.rank_provinces(current, k, direction), ranking_dir, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_latest_per_key(spark, ranking_dir, HOURLY_RANKING_SCHEMA, list(RANKING_KEYS), list(RANKING_VALUES))
-
-    return (
-        running_aggregate(facts, "hour_province")
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(rerank)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start()
-    )
-
-
-def read_hourly_ranking(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current ranking of every hour kept by :func:`start_hourly_ranking`.
+def read_hourly_ranking(spark: SparkSession, sink_dir: str, k: int = 10, direction: str = "top") -> DataFrame:
+    """The current ranking of every hour, from the running totals of the report ``hour_province``.
 
-    Each rank of an hour comes from the latest batch that ranked that hour.
+    Totals are as many as there are hours and provinces, so ranking them when they are
+    read costs little, and late events count in their hour's ranking at once.
     """
-    return read_latest_per_key(
-        spark,
-        os.path.join(work_dir, "hour_ranking"),
-        HOURLY_RANKING_SCHEMA,
-        list(RANKING_KEYS),
-        list(RANKING_VALUES),
-    ).select("hour_key", "rank", "province", "orders", "success_rate")
+    return ranking.rank_provinces(latest_totals(spark, sink_dir, "hour_province"), k, direction)
