@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.operators import counters, facts, offsets, ranking, records, reports, toplists
+from topupflow.operators import counters, facts, offsets, ranking, records, reports, sketches, timelines, toplists
 from topupflow.plans.inputs import RechargeInputs
 from topupflow.session import new_work_dir
 from topupflow.sources import counters as counter_source
@@ -262,6 +262,40 @@ def hourly_failure_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def peak_recharges_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the most recharges in flight at the same moment, to size the gateway."""
+    return timelines.peak_recharges_in_flight(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "request_id", "duration_ms")
+    )
+
+
+def province_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and province: the longest run of failures, to locate gateway outages."""
+    return timelines.province_failure_streaks(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "province", "success", "request_id")
+    )
+
+
+def daily_overview_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and arrival day: the day's totals as known then, to tell when a day can be closed."""
+    return timelines.daily_overview_restatements(
+        RechargeInputs(spark, data_dir).unique_facts("day_key", "success", "amount", "timestamp")
+    )
+
+
+def unusual_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute with its orders, the usual number at that time of day, and whether it stands out."""
+    return timelines.unusual_minutes(minute_orders(spark, data_dir))
+
+
+def processing_time_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of processing time for days and provinces, from hourly sketches that are stored first."""
+    folder = new_work_dir(spark, "sketches") + "/hourly"
+    facts_once = RechargeInputs(spark, data_dir).unique_facts("hour_key", "province", "duration_ms")
+    sketches.hourly_sketches(facts_once).write.parquet(folder)
+    return sketches.percentiles_from_sketches(spark.read.parquet(folder))
+
+
 # --- rankings --------------------------------------------------------------
 
 
