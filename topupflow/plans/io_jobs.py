@@ -40,7 +40,9 @@ from topupflow.sinks.ranking_table import (
 from topupflow.sources.counters import stored_counters
 from topupflow.streaming import totals
 from topupflow.streaming.app import LEDGER_SCHEMA, RechargeReportApp, ReportOutputs
+from topupflow.streaming.books import RevenueBooks
 from topupflow.streaming.handlers import batch_handlers
+from topupflow.streaming.redelivery import offset_runs, read_deliveries, start_redelivery_filter
 from topupflow.streaming.source import file_log_stream, stage_topic_files
 
 # Most records of one micro-batch: a staged file holds no more, and each batch reads one file.
@@ -258,6 +260,27 @@ def stream_hourly_ranking_totals(spark: SparkSession, data_dir: str, work_dir: s
     return totals.read_hourly_ranking(spark, os.path.join(work, "totals"))
 
 
+def stream_final_hourly_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each hour's revenue as posted once, an hour after it ended, and later arrivals as corrections."""
+    inp = RechargeInputs(spark, data_dir)
+    work = work_dir or new_work_dir(spark, "final-revenue")
+    classified = facts.classify_records(_staged_stream(spark, inp, work), inp.dim, inp.topic, inp.zone, inp.dim_rows)
+    books = RevenueBooks(spark, os.path.join(work, "books"))
+    books.start(facts.fact_details(classified, dedupe=False), os.path.join(work, "checkpoint"), RUN_TO_END).awaitTermination()
+    return books.posted().unionByName(books.open())
+
+
+def stream_redelivery_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_records: int = BATCH_RECORDS) -> DataFrame:
+    """Pass each record on once, and list the unbroken runs of offsets that were read, with the rows held back."""
+    inp = RechargeInputs(spark, data_dir)
+    work = work_dir or new_work_dir(spark, "redeliveries")
+    topic, passed = os.path.join(work, "topic"), os.path.join(work, "passed")
+    if read_if_present(spark, topic, LOG_SCHEMA) is None:
+        stage_topic_files(inp.log, topic, inp.topic, batch_records, redeliveries=True)
+    start_redelivery_filter(file_log_stream(spark, topic), passed, os.path.join(work, "checkpoint"), RUN_TO_END).awaitTermination()
+    return offset_runs(read_deliveries(spark, passed))
+
+
 def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = BATCH_RECORDS, every: str = "10 seconds") -> DataFrame:
     """Records per micro-batch when a batch starts ``every`` so often and takes ``cap`` records at most.
 

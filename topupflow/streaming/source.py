@@ -83,17 +83,18 @@ def stage_topic_files(
     folder: str,
     topic: str = DEFAULT_TOPIC,
     max_records_per_file: int = 50_000,
+    redeliveries: bool = False,
 ) -> None:
     """Lay out the topic's distinct positions as record files, oldest send times first.
 
-    Each position is written once, as a broker holds it. Records are
+    Each position is written once, as a broker holds it, or with ``redeliveries`` as
+    often as the log has it. Records are
     range-partitioned by send time, by as many tasks as the data needs, and no
     file holds more than ``max_records_per_file`` records.
     """
+    rows = log.where(F.col("topic") == topic).select(*RECORD_COLUMNS)
     records = (
-        log.where(F.col("topic") == topic)
-        .select(*RECORD_COLUMNS)
-        .distinct()
+        (rows if redeliveries else rows.distinct())
         .repartitionByRange("timestamp", "partition", "offset")
         .sortWithinPartitions("timestamp", "partition", "offset")
     )
