@@ -54,3 +54,20 @@ def test_previous_hour_ignores_clock_changes(spark):
 def test_partitions_without_a_stored_offset_start_from_the_earliest(spark):
     ledger = spark.createDataFrame([("g", "t", 1, 40)], "group_id string, topic string, partition int, next_offset long")
     assert json.loads(starting_offsets_json(ledger, "g", "t", partitions=3)) == {"t": {"0": -2, "1": 40, "2": -2}}
+
+
+def test_numbers_keep_their_literal(spark):
+    """Made-up messages with unquoted numbers, also beside strings and nested fields of the same name."""
+    from topupflow.functions.json_fields import parse_json_object
+
+    cases = {
+        '{"chargefee": 1000.50}': "1000.50",
+        '{"chargefee":1e3,"x":1}': "1e3",
+        '{"chargefee":-0.10 }': "-0.10",
+        '{"chargefee":1000}': "1000",
+        '{"chargefee":"1000.50"}': "1000.50",
+        '{"gateway":{"chargefee":5.0},"chargefee":"7.10"}': "7.10",
+        '{"chargefee":12345678901234567890}': "12345678901234567890",
+    }
+    rows = spark.createDataFrame([(v,) for v in cases], "value string").select("value", parse_json_object("value").alias("p"))
+    assert {r.value: r.p.chargefee for r in rows.collect()} == cases

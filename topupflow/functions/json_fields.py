@@ -14,11 +14,8 @@ value cannot hold its own hash, so it cannot close the array early either. Anyth
 closing brace, a top-level array, a scalar, ``null`` or an empty string breaks
 that shape. It costs a single parse per record and stays inside the JVM.
 
-Field values are read as strings: a JSON string unchanged, a JSON number as
-its digits, nested values as their JSON text, JSON ``null`` as null. Two kinds
-of numbers are respelled: closing zeros of a fraction go (``1000.50`` reads
-``1000.5``), and a number written with an exponent is written out (``1e3``
-reads ``1000.0``).
+Field values are read as strings: a JSON string unchanged, a JSON number as it
+is written in the message, nested values as their JSON text, JSON ``null`` as null.
 """
 
 from __future__ import annotations
@@ -78,10 +75,14 @@ def parse_json_object(value: Column | str, fields=REPORT_FIELDS) -> Column:
         F.lit(False),
     )
 
-
     def text(name: str) -> Column:
-        # The parser writes large and small fractions with an exponent; the variant type keeps their digits.
+        # The parser respells fractions and exponents, so these numbers are looked up in the
+        # message. A name that stands there with several numbers leaves it open which one counts.
+        written = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]'), F.lit(1))
+        literal = F.when(F.size(written) == 1, F.get(written, F.lit(0)))
+        same = literal.try_cast("double") == first[name].try_cast("double")
         digits = F.try_variant_get(F.try_parse_json(value), f"$.{name}", "string")
-        return F.when(first[name].rlike(r"\A-?[0-9.]+E-?[0-9]+\z"), F.coalesce(digits, first[name])).otherwise(first[name])
+        respelled = first[name].rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z")
+        return F.when(respelled, F.when(same, literal).otherwise(F.coalesce(F.when(first[name].contains("E"), digits), first[name]))).otherwise(first[name])
 
     return F.struct(ok.alias("parsed"), *[F.when(ok, text(name)).alias(name) for name in fields])

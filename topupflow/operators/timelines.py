@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupflow.operators.records import request_start_millis
+from topupflow.session import checkpoint_root
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """Store rows that are read several times, so that the log behind them is read once."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def running_sum(rows: DataFrame, value: str, within: list[str], time_slice: str, order: list[str]) -> DataFrame:
@@ -18,6 +25,7 @@ def running_sum(rows: DataFrame, value: str, within: list[str], time_slice: str,
 
     Sums start anew for each value of ``within``. ``time_slice`` must rise with ``order``.
     """
+    rows = _once(rows)
     sums = rows.groupBy(*within, time_slice).agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(*within).orderBy(time_slice).rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select(*within, time_slice, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
@@ -97,6 +105,7 @@ def unusual_minutes(minute_orders: DataFrame, times: float = 5.0) -> DataFrame:
     the spread is the median distance from it, so single outages or surges change neither.
     Returns ``minute_key, orders, usual_orders, spread, unusual``.
     """
+    minute_orders = _once(minute_orders)
     minute = F.explode(F.sequence(F.lit(0), F.lit(1439)))
     days = minute_orders.select(F.substring("minute_key", 1, 8).alias("day_key")).distinct().select("day_key", minute.alias("minute"))
     two = lambda n: F.lpad(F.floor(n).cast("string"), 2, "0")
