@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.operators import counters, facts, offsets, ranking, reports
+from topupflow.operators import counters, facts, offsets, ranking, renames, reports
 from topupflow.operators.lookup import broadcast_if_small
 from topupflow.plans.backfill import run_backfill
 from topupflow.plans.inputs import RechargeInputs
@@ -30,6 +30,7 @@ from topupflow.schemas import LOG_SCHEMA, RANKING_COLUMNS, RANKING_TABLE_SCHEMA
 from topupflow.session import new_work_dir
 from topupflow.sinks.batch_table import read_batches, read_if_present, write_batch
 from topupflow.sinks.counter_store import CounterStore
+from topupflow.sinks.log_archive import archive_contents, archive_log, read_log_archive
 from topupflow.sinks.publish import publish_lines, read_published
 from topupflow.sinks.ranking_table import (
     append_ranking_rows,
@@ -146,6 +147,30 @@ def ranking_table_upsert(spark: SparkSession, data_dir: str, jdbc_url: str | Non
     return spark.read.parquet(os.path.join(work, "table"))
 
 
+def log_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """File every record of every topic by arrival day, and list what the archive then holds.
+
+    Given the ``archive_dir`` of earlier runs, the job adds only records that are new.
+    """
+    archive_dir = archive_dir or os.path.join(new_work_dir(spark, "archive"), "records")
+    archive_log(RechargeInputs(spark, data_dir).log, archive_dir)
+    return archive_contents(read_log_archive(spark, archive_dir))
+
+
+def province_rename(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Move stored counters and rankings of renamed provinces to their new names; returns the counter store.
+
+    Writes the store to ``counters`` and the ranking table to ``hour_ranking`` in the work folder.
+    """
+    inp = RechargeInputs(spark, data_dir)
+    work = work_dir or new_work_dir(spark, "province-rename")
+    names = renames.renamed_provinces(inp.province_lines)
+    write_batch(renames.rename_rankings(inp.hour_ranking, names), os.path.join(work, "hour_ranking"), 0)
+    store = CounterStore(spark, os.path.join(work, "counters"))
+    store.initialize(renames.rename_counters(stored_counters(inp.counter_store), names))
+    return store.read()
+
+
 def recharge_report_backfill(
     spark: SparkSession,
     data_dir: str,
