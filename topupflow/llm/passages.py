@@ -25,6 +25,8 @@ from topupflow.llm.texts import span_hashes, utf8, window_hashes, window_starts,
 
 #: Bits of a window's hash that serve to find anchors; the full width is compared by 64 bits.
 ANCHOR_BITS = 46
+#: Bytes of text in a group, and bytes whose hashes meet in a bucket, on average at most.
+GROUP_BYTES = 32 << 20
 #: Stands for a missing id, which comes after all others.
 LAST = np.iinfo(np.int64).max
 _PACKED = "bucket int, part int, keys binary, docs binary"
@@ -104,9 +106,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets, block = partitions, width // 2
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), text.alias("text"), F.pmod(F.xxhash64(id_col), F.lit(2 * partitions)).cast("int").alias("part"))
+    enough = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // GROUP_BYTES
+    groups, buckets, block = max(2 * partitions, enough), max(partitions, enough), width // 2
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), text.alias("text"), F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("part"))
     texts = rows.repartition(partitions, "part")  # dealt once; every step below reads the same shuffle
     spare = np.uint64(64 - ANCHOR_BITS)
 
