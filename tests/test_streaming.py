@@ -184,7 +184,7 @@ def test_batch_ranking_has_one_ranking_per_hour_and_batch(spark, small):
 
 
 def test_rate_limited_batches_lose_nothing(spark, small):
-    sizes = io_jobs.stream_rate_limited_ingest(spark, small, cap=100)
+    sizes = io_jobs.stream_rate_limited_ingest(spark, small, cap=100, every="1 second")
     got = sizes.collect()
     total = RechargeInputs(spark, small).log.where("topic = 'topup-events'").select("partition", "offset").distinct().count()
     assert len(got) >= total // 100 and all(r.records <= 100 for r in got)
