@@ -49,6 +49,14 @@ def test_variants_equal_comparing_all_pairs(spark, monkeypatch):
         assert got == want
 
 
+def test_filters_of_several_segments(spark, monkeypatch):
+    counts = vocabulary(3, 500)
+    monkeypatch.setattr(spelling, "SEGMENT", 16)  # most lengths fill several segments, others one
+    frame = spark.createDataFrame(list(counts.items()), "word string, n long").coalesce(1)
+    got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling_variants(frame).collect()}
+    assert got == expected(counts)
+
+
 def test_words_are_counted_over_whole_texts(spark):
     texts = ["Élan ÉLANÉE élanée1élanée élanée", "ABCDEF abcdef-abcdef\nabcdef×abcdef", "abcdef " * 5000, "中abcdef中", None, "", "abcdef", "x" * 100_000]
     found = Counter()

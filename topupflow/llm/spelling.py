@@ -88,7 +88,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), codes.shape[1], np.int64)), pa.array(hashes.view(np.int64))], names=["length", "hash"])
 
 
-def _block(hashes: np.ndarray, blocks: int) -> np.ndarray:
+def _block(hashes: np.ndarray, blocks: int | np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
 
 
@@ -106,8 +106,9 @@ def _filters(hashes: DataFrame) -> dict[int, np.ndarray]:
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(1).to_numpy().view(np.uint64)
-            blocks = _block(values, sizes[batch.column(0)[0].as_py()]) if batch.num_rows else values
+            # Spark deals rows into new batches between two steps, so a batch holds words of several lengths.
+            of_length = np.array([sizes[length] for length in batch.column(0).to_pylist()], np.uint64)
+            blocks = _block(batch.column(1).to_numpy().view(np.uint64), of_length)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((blocks // np.uint64(SEGMENT)).astype(np.int64))], names=["length", "hash", "segment"])
 
     def filled(group: pa.Table) -> pa.Table:
