@@ -297,3 +297,18 @@ def test_ranking_table_jobs(spark, small, scratch_dir, database):
     new_hours = {r.hourtime for r in new.select("hourtime").collect()}
     kept = inp.hour_ranking.where(~F.col("hourtime").isin(list(new_hours))).count()
     assert upserted.count() == kept + len(new_hours)
+
+
+def test_files_written_side_by_side_are_read_in_the_order_of_send_times(spark, data_root, scratch_dir):
+    inp, folder, spans = RechargeInputs(spark, os.path.join(data_root, "sf0.01")), os.path.join(scratch_dir, "topic"), []
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # one task for each range
+    try:
+        stage_topic_files(inp.log, folder, inp.topic, 1000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    def note(batch, batch_id):
+        spans.append(batch.agg(F.min("timestamp"), F.max("timestamp")).first())
+
+    file_log_stream(spark, folder).writeStream.option("checkpointLocation", os.path.join(scratch_dir, "checkpoint")).foreachBatch(note).trigger(**RUN_TO_END).start().awaitTermination()
+    assert len(spans) > 8 and all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))

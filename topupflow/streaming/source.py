@@ -92,13 +92,24 @@ def stage_topic_files(
     range-partitioned by send time, by as many tasks as the data needs, and no
     file holds more than ``max_records_per_file`` records.
     """
-    rows = log.where(F.col("topic") == topic).select(*RECORD_COLUMNS)
-    records = (
-        (rows if redeliveries else rows.distinct())
-        .repartitionByRange("timestamp", "partition", "offset")
-        .sortWithinPartitions("timestamp", "partition", "offset")
-    )
+    rows = log.where(F.col("topic") == topic).select(*RECORD_COLUMNS).repartitionByRange("timestamp", "partition", "offset")
+    # Copies of a record are in the same range, so removing them takes no further shuffle.
+    records = (rows if redeliveries else rows.distinct()).sortWithinPartitions("timestamp", "partition", "offset")
     records.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(folder)
+    _date_in_order(log.sparkSession, folder)
+
+
+def _date_in_order(spark: SparkSession, folder: str) -> None:
+    """Give record files modification times in the order of their names, which is that of their records.
+
+    A file stream reads the oldest file first, but tasks write their files side by side.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, "part-*")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted((s.getPath().getName(), s.getModificationTime(), s.getPath()) for s in files.globStatus(path))
+    first = min((time for _, time, _ in found), default=0)
+    for i, (_, _, file) in enumerate(found):
+        files.setTimes(file, first + i, -1)
 
 
 def file_log_stream(
