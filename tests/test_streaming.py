@@ -299,6 +299,21 @@ def test_ranking_table_jobs(spark, small, scratch_dir, database):
     assert upserted.count() == kept + len(new_hours)
 
 
+BACKLOG_JOBS = [
+    "stream_daily_totals",
+    "stream_final_hourly_revenue",
+]
+
+
+@pytest.mark.parametrize("job", BACKLOG_JOBS)
+def test_a_backlog_is_read_by_all_task_slots(spark, small, scratch_dir, monkeypatch, job):
+    monkeypatch.setattr(io_jobs, "BATCH_RECORDS", 60)
+    getattr(io_jobs, job)(spark, small, scratch_dir).collect()
+    files = [f for _, _, names in os.walk(os.path.join(scratch_dir, "topic")) for f in names if f.endswith(".parquet")]
+    batches = [f for f in os.listdir(os.path.join(scratch_dir, "checkpoint", "commits")) if f.isdigit()]
+    assert len(files) > 4 and len(batches) == -(-len(files) // (io_jobs.FILES_PER_SLOT * spark.sparkContext.defaultParallelism))
+
+
 def test_files_written_side_by_side_are_read_in_the_order_of_send_times(spark, data_root, scratch_dir):
     inp, folder, spans = RechargeInputs(spark, os.path.join(data_root, "sf0.01")), os.path.join(scratch_dir, "topic"), []
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # one task for each range
