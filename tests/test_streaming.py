@@ -302,6 +302,7 @@ def test_ranking_table_jobs(spark, small, scratch_dir, database):
 BACKLOG_JOBS = [
     "stream_daily_totals",
     "stream_final_hourly_revenue",
+    "recharge_report_resume",
 ]
 
 
