@@ -303,6 +303,7 @@ BACKLOG_JOBS = [
     "stream_daily_totals",
     "stream_final_hourly_revenue",
     "recharge_report_resume",
+    "recharge_report_stream",
 ]
 
 
