@@ -304,6 +304,7 @@ BACKLOG_JOBS = [
     "stream_final_hourly_revenue",
     "recharge_report_resume",
     "recharge_report_stream",
+    "stream_hour_province_failure_totals",
 ]
 
 
