@@ -305,6 +305,7 @@ BACKLOG_JOBS = [
     "recharge_report_resume",
     "recharge_report_stream",
     "stream_hour_province_failure_totals",
+    "stream_hourly_ranking_totals",
 ]
 
 
