@@ -306,6 +306,7 @@ BACKLOG_JOBS = [
     "recharge_report_stream",
     "stream_hour_province_failure_totals",
     "stream_hourly_ranking_totals",
+    "stream_hourly_revenue_totals",
 ]
 
 
