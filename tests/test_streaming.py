@@ -307,6 +307,7 @@ BACKLOG_JOBS = [
     "stream_hour_province_failure_totals",
     "stream_hourly_ranking_totals",
     "stream_hourly_revenue_totals",
+    "stream_offset_ledger",
 ]
 
 
