@@ -308,6 +308,7 @@ BACKLOG_JOBS = [
     "stream_hourly_ranking_totals",
     "stream_hourly_revenue_totals",
     "stream_offset_ledger",
+    "stream_minute_totals",
 ]
 
 
