@@ -309,6 +309,7 @@ BACKLOG_JOBS = [
     "stream_hourly_revenue_totals",
     "stream_offset_ledger",
     "stream_minute_totals",
+    "stream_quarantine",
 ]
 
 
