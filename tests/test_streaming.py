@@ -310,6 +310,7 @@ BACKLOG_JOBS = [
     "stream_offset_ledger",
     "stream_minute_totals",
     "stream_quarantine",
+    "stream_redelivery_filter",
 ]
 
 
