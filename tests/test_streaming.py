@@ -300,6 +300,7 @@ def test_ranking_table_jobs(spark, small, scratch_dir, database):
 
 
 BACKLOG_JOBS = [
+    "custom_batch_handlers",
     "stream_daily_totals",
     "stream_final_hourly_revenue",
     "recharge_report_resume",
@@ -317,7 +318,8 @@ BACKLOG_JOBS = [
 @pytest.mark.parametrize("job", BACKLOG_JOBS)
 def test_a_backlog_is_read_by_all_task_slots(spark, small, scratch_dir, monkeypatch, job):
     monkeypatch.setattr(io_jobs, "BATCH_RECORDS", 60)
-    getattr(io_jobs, job)(spark, small, scratch_dir).collect()
+    monkeypatch.setattr(io_jobs, "new_work_dir", lambda *_: scratch_dir)
+    getattr(io_jobs, job)(spark, small).collect()
     files = [f for _, _, names in os.walk(os.path.join(scratch_dir, "topic")) for f in names if f.endswith(".parquet")]
     batches = [f for f in os.listdir(os.path.join(scratch_dir, "checkpoint", "commits")) if f.isdigit()]
     assert len(files) > 4 and len(batches) == -(-len(files) // (io_jobs.FILES_PER_SLOT * spark.sparkContext.defaultParallelism))
