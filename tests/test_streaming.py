@@ -130,6 +130,13 @@ def test_replayed_batch_changes_nothing(spark, small, scratch_dir):
     assert ledger == rows(offsets.end_offsets(inp.log), "topic", "partition", "until_offset")
 
 
+def test_application_leaves_copies_out_before_its_reports(spark, small, scratch_dir):
+    inp = RechargeInputs(spark, small)
+    batch = inp.log.where(F.col("topic") == inp.topic)
+    classified = RechargeReportApp(inp.dim, ReportOutputs(scratch_dir)).classify(batch.unionAll(batch))
+    assert classified.count() == batch.select("partition", "offset").distinct().count()
+
+
 def test_application_that_fails_between_two_sinks_goes_on_without_loss(spark, small, scratch_dir):
     inp = RechargeInputs(spark, small)
     outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true", "HOUR_RANKING", DERBY)
