@@ -23,6 +23,8 @@ from topupflow.session import new_work_dir
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
 #: Words that they all reach over.
 SPAN = 7
+#: Groups of documents by hash that are marked as holding places, to leave out the texts of all others.
+GROUPS = 1 << 20
 
 
 def word_hashes(text: Column) -> Column:
@@ -65,6 +67,20 @@ def _overlap(words: Column, item: Column, shifts: Column) -> Column:
     return F.array_max(F.transform(shifts, agreeing)) / F.size(item)
 
 
+def texts_with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Texts whose ``doc`` is a ``hit_doc`` of ``places``, and a few others that share a group with one.
+
+    There are at most :data:`GROUPS` groups, so their list is small enough to broadcast whatever
+    the number of documents.
+    """
+
+    def group(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(GROUPS)).cast("int")
+
+    marked = places.select(group("hit_doc").alias("hit_group")).distinct()
+    return texts.join(F.broadcast(marked), group("doc") == F.col("hit_group"), "left_semi")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -83,8 +99,8 @@ def find_leaks(
     compared with all documents. Items too short for the seeds, of fewer than seven words,
     must stand in the document word for word. Null and empty texts match nothing.
 
-    The places found are written to the shared folder first. So Spark knows their size, and
-    leaves the texts where they are if it is small.
+    The places found are written to the shared folder first. Texts without any are then left
+    out where they are read, so a join that has to move texts moves few.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col).cast("string")).alias("item_words"), F.col(item_text_col).cast("string").alias("item_text"))
     length = F.size("item_words")
@@ -106,7 +122,8 @@ def find_leaks(
     laid = hits.groupBy(F.col("doc").alias("hit_doc"), F.col("item").alias("hit_item")).agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
     places = new_work_dir(docs.sparkSession, "leaks") + "/places"
     laid.join(items.drop("item_text"), F.col("hit_item").eqNullSafe(F.col("item"))).drop("hit_item").write.parquet(places)
-    pairs = texts.join(docs.sparkSession.read.parquet(places), F.col("hit_doc").eqNullSafe(F.col("doc")))
+    found_places = docs.sparkSession.read.parquet(places)
+    pairs = texts_with_places(texts, found_places).join(found_places, F.col("hit_doc").eqNullSafe(F.col("doc")))
     # The one-element array keeps the words from being hashed again at every use.
     overlaps = F.transform(F.array(word_hashes(F.col("text"))), lambda words: _overlap(words, F.col("item_words"), F.col("shifts")))
     best = pairs.select("doc", "item", F.get(overlaps, F.lit(0)).alias("overlap")).where(F.col("overlap") >= overlap)
