@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from topupflow.operators import facts
 from topupflow.plans import jobs
+from topupflow.plans.inputs import RechargeInputs
 
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -57,3 +59,10 @@ def test_json_parsed_in_one_operator(spark, sf01):
     text = plan(jobs.recharge_facts(spark, sf01))
     operators_with_parse = [line for line in text.splitlines() if "from_json(" in line]
     assert len(operators_with_parse) == 1
+
+
+def test_times_of_a_message_are_read_once(spark, sf01):
+    inp = RechargeInputs(spark, sf01)
+    text = plan(facts.fact_details(inp.classified, dedupe=False).select("minute_key", "duration_ms"))
+    operators_with_times = [line for line in text.splitlines() if "make_timestamp(" in line]
+    assert len(operators_with_times) == 1

@@ -83,12 +83,17 @@ def classify_records(
     parsed = with_parsed_fields(
         records.select("topic", "partition", "offset", "timestamp", "value")
     ).withColumn("is_notify", is_recharge_notify(F.col("serviceName")))
-    # Only notifications need the lookup; other records join on a null key.
-    keyed = parsed.withColumn("_code", F.when(F.col("is_notify"), F.col("provinceCode")))
-    looked_up = join_province_lookup(keyed, dim, code_col="_code", dim_rows=dim_rows).drop("_code")
+    # Only notifications need the lookup; other records join on a null key. Times are read
+    # below the join, where each is worked out once however many columns and filters use it.
+    keyed = parsed.select(
+        "*",
+        F.when(F.col("is_notify"), F.col("provinceCode")).alias("_code"),
+        request_start_millis(F.col("requestId"), zone).alias("_start_ms"),
+        compact_epoch_millis(F.col("receiveNotifyTime"), zone).alias("_end_ms"),
+    )
+    looked_up = join_province_lookup(keyed, dim, code_col="_code", dim_rows=dim_rows)
 
-    start_ms = request_start_millis(F.col("requestId"), zone)
-    end_ms = compact_epoch_millis(F.col("receiveNotifyTime"), zone)
+    start_ms, end_ms = F.col("_start_ms"), F.col("_end_ms")
     is_success = F.coalesce(F.col("bussinessRst") == SUCCESS_CODE, F.lit(False))
     missing = (
         F.col("bussinessRst").isNull()
@@ -112,7 +117,7 @@ def classify_records(
         success_amount(F.col("bussinessRst"), F.col("chargefee")).alias("amount"),
         success_flag(F.col("bussinessRst")).alias("success"),
         (end_ms - start_ms).alias("duration_ms"),
-    )
+    ).drop("_code", "_start_ms", "_end_ms")
 
 
 def slim_classification(classified: DataFrame) -> DataFrame:
