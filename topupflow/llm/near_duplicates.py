@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topupflow.llm.components import connected_components
-from topupflow.llm.texts import mix, slices, span_hashes, utf8, window_hashes, window_starts, words
+from topupflow.llm.texts import ARRAY_SLICE, mix, slices, span_hashes, utf8, window_hashes, window_starts, words
 from topupflow.operators.lookup import broadcast_if_small
 from topupflow.session import checkpoint_root, new_work_dir
 
@@ -105,7 +105,7 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest, signature, bands and shingles of each text."""
-    for part in slices(batches):
+    for part in slices(batches, ARRAY_SLICE):
         found, counts = shingles(part.column(1))
         signed = signatures(*weighted(found, counts), part.num_rows)
         bands = signed.reshape(-1, BANDS, ROWS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topupflow.llm.texts import slices, span_hashes, utf8, words
+from topupflow.llm.texts import ARRAY_SLICE, slices, span_hashes, utf8, words
 
 _ASCII = np.arange(256)
 _KINDS = {
@@ -96,7 +96,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType), T.StructField("stats", T.ArrayType(T.FloatType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, ARRAY_SLICE):
             found = statistics(part.column(1))
             offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], names=["doc", "stats"])

@@ -15,6 +15,9 @@ import pyarrow as pa
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[9, 10, 11, 12, 13, 32]] = True
 
+#: Bytes of text to take at a time where each byte or word becomes several numbers, some 50 bytes for each byte of text.
+ARRAY_SLICE = 1 << 19
+
 _P = 0x9E3779B97F4A7C15 | 1
 _P_INV = pow(_P, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -88,7 +91,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(n: int, base: int) -> np.ndarray:
     have = _POWERS.get(base)
     if have is None or len(have) < n:
-        have = np.full(max(n, 4 << 20), base, dtype=np.uint64)
+        have = np.full(max(n, 1 << 20), base, dtype=np.uint64)
         have[0] = 1
         _POWERS[base] = have = np.multiply.accumulate(have)
     return have[:n]
