@@ -137,6 +137,21 @@ def test_application_leaves_copies_out_before_its_reports(spark, small, scratch_
     assert classified.count() == batch.select("partition", "offset").distinct().count()
 
 
+def test_application_keeps_a_batch_in_few_partitions(spark, scratch_dir):
+    dim = spark.createDataFrame([("100", "north")], "province_code string, province string")
+    records = [("topup-events", 0, i, None, "no message") for i in range(500)]
+    batch = spark.createDataFrame(records, "topic string, partition int, offset long, timestamp timestamp, value string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        classified = RechargeReportApp(dim, ReportOutputs(scratch_dir)).classify(batch)
+        assert classified.count() == 500
+        assert classified.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_application_that_fails_between_two_sinks_goes_on_without_loss(spark, small, scratch_dir):
     inp = RechargeInputs(spark, small)
     outputs = ReportOutputs(os.path.join(scratch_dir, "out"), f"jdbc:derby:{scratch_dir}/db;create=true", "HOUR_RANKING", DERBY)
