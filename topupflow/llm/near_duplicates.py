@@ -103,6 +103,39 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sum(1 / ((only_x + p_below[first]) / p + (only_y + q_above[last] - q_above[first]) / q)))
 
 
+def similarities(mine: np.ndarray, codes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Probability Jaccard similarity of one text to each of several others, all at once.
+
+    ``mine`` holds how often the text has each shingle. ``codes`` are the distinct shingles of
+    the others, one text after the other, ``counts`` how often each occurs there, and
+    ``sizes`` how many each text has.
+    """
+    starts, size = np.cumsum(sizes) - sizes, mine.sum()
+    other_size, both = np.add.reduceat(counts, starts), mine[codes] * counts
+    if both.max() <= 1:
+        # No shared shingle is repeated, so this is the share that both have of all shingles.
+        shared = np.add.reduceat(both, starts)
+        return shared / (size + other_size - shared)
+    inside = np.flatnonzero(both)
+    text, p, q = np.repeat(np.arange(len(sizes)), sizes)[inside], mine[codes[inside]], counts[inside]
+    # Shared shingles with the same two counts weigh the same, and there are few such kinds.
+    width = int(counts.max()) + 1
+    kinds = np.unique(p * width + q)
+    kinds = kinds[np.argsort(kinds % width / (kinds // width), kind="stable")]
+    by_value = np.argsort(kinds)
+    kind = by_value[np.searchsorted(kinds, p * width + q, sorter=by_value)]
+    cells, number = np.unique(text * len(kinds) + kind, return_counts=True)
+    text, (p, q) = cells // len(kinds), np.divmod(kinds[cells % len(kinds)], width)
+
+    # Others count by the larger of their two relative weights: up to a shingle's own ratio, by that in the first text.
+    p_sums, q_sums = np.concatenate([[0], np.cumsum(p * number)]), np.concatenate([[0], np.cumsum(q * number)])
+    first, last = np.searchsorted(text, text, side="left"), np.searchsorted(text, text, side="right")
+    here = np.arange(1, len(text) + 1)
+    above_x = size - (p_sums[last] - p_sums[here])
+    above_y = other_size[text] - (q_sums[here] - q_sums[first])
+    return np.bincount(text, number / (above_x / p + above_y / q), minlength=len(sizes))
+
+
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest, signature, bands and shingles of each text."""
     for part in slices(batches, ARRAY_SLICE):
@@ -134,24 +167,22 @@ def _links_in(block: pa.Table, similarity: float) -> pa.Table:
     signed = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
     texts = [np.frombuffer(s, np.uint32) for s in block.column("shingles").to_pylist()]
     classes = pd.factorize(pd.Series(block.column("component").to_pylist()))[0]
-    sizes = np.array([len(t) for t in texts])
     known, codes = np.unique(np.concatenate(texts), return_inverse=True)
-    coded = np.split(codes.astype(np.int32), np.cumsum(sizes)[:-1])
-    repeats = np.array([bool((t[1:] == t[:-1]).any()) for t in texts])
-    own, found = np.zeros(len(known), dtype=bool), []
+    codes, owner, counts = weighted(codes, np.array([len(t) for t in texts]))
+    sizes = np.bincount(owner, minlength=len(texts))
+    ends = np.cumsum(sizes)[:-1]
+    coded, counted = np.split(codes, ends), np.split(counts, ends)
+    mine, found = np.zeros(len(known), np.int64), []
     for i in range(len(texts)):
         others = i + 1 + np.flatnonzero(classes[i + 1 :] != classes[i])
         others = others[(signed[others] == signed[i]).sum(axis=1) >= LEAST_AGREEING]
         if not len(others):
             continue
-        own[coded[i]] = True
-        starts = np.cumsum(sizes[others]) - sizes[others]
-        shared = np.add.reduceat(own[np.concatenate([coded[j] for j in others])], starts, dtype=np.int64)
-        own[coded[i]] = False
-        # Without repeats, this is the probability Jaccard similarity itself.
-        near, weighed = shared / (sizes[i] + sizes[others] - shared) >= similarity, repeats[others] | repeats[i]
-        for j, by_weight in zip(others[near | weighed], weighed[near | weighed], strict=True):
-            if classes[j] != classes[i] and (not by_weight or probability_jaccard(texts[i], texts[j]) >= similarity):
+        mine[coded[i]] = counted[i]
+        alike = similarities(mine, np.concatenate([coded[j] for j in others]), np.concatenate([counted[j] for j in others]), sizes[others])
+        mine[coded[i]] = 0
+        for j in others[alike >= similarity]:
+            if classes[j] != classes[i]:
                 found.append(sorted((digests[i], digests[j])))
                 classes[classes == classes[j]] = classes[i]
     return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
