@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -347,6 +348,26 @@ def test_a_backlog_is_read_by_all_task_slots(spark, small, scratch_dir, monkeypa
     assert len(files) > 4 and len(batches) == -(-len(files) // (io_jobs.FILES_PER_SLOT * spark.sparkContext.defaultParallelism))
 
 
+SHUFFLING_JOBS = [
+    "stream_hour_province_failure_totals",
+]
+
+
+@pytest.mark.parametrize("job", SHUFFLING_JOBS)
+def test_a_stream_has_no_more_partitions_than_its_task_slots_need(spark, small, scratch_dir, monkeypatch, job):
+    monkeypatch.setattr(io_jobs, "new_work_dir", lambda *_: scratch_dir)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        getattr(io_jobs, job)(spark, small)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with open(os.path.join(scratch_dir, "checkpoint", "offsets", "0")) as log:
+        settings = json.loads(log.read().splitlines()[1])["conf"]
+    assert int(settings["spark.sql.shuffle.partitions"]) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_files_written_side_by_side_are_read_in_the_order_of_send_times(spark, data_root, scratch_dir):
     inp, folder, spans = RechargeInputs(spark, os.path.join(data_root, "sf0.01")), os.path.join(scratch_dir, "topic"), []
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # one task for each range

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topupflow.operators import ranking
 from topupflow.sinks.batch_table import latest_per_key, read_batches, write_batch
+from topupflow.streaming.start import start_query
 
 # Key and value columns of each running report.
 REPORTS = {
@@ -96,7 +97,7 @@ def start_running_totals(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return start_query(facts.sparkSession, writer)
 
 
 def latest_totals(spark: SparkSession, sink_dir: str, report: str) -> DataFrame:
