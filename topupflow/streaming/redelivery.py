@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from topupflow.operators.timelines import running_sum
 from topupflow.schemas import LOG_SCHEMA
 from topupflow.sinks.batch_table import read_batches, write_batch
+from topupflow.streaming.start import start_query
 
 #: Offsets that share a state.
 RANGE = 100_000
@@ -57,7 +58,7 @@ def start_redelivery_filter(records: DataFrame, table_dir: str, checkpoint_dir:
     marked = keyed.applyInPandasWithState(_first_deliveries, DELIVERY_SCHEMA, state, "append", GroupStateTimeout.NoTimeout)
     slim = marked.withColumn("value", F.when(F.col("passed"), F.col("value")))
     writer = slim.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, batch_id: write_batch(batch, table_dir, batch_id))
-    return writer.outputMode("append").trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    return start_query(records.sparkSession, writer.outputMode("append").trigger(**(trigger or {"processingTime": "10 seconds"})))
 
 
 def read_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
