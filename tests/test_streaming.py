@@ -138,6 +138,23 @@ def test_application_leaves_copies_out_before_its_reports(spark, small, scratch_
     assert classified.count() == batch.select("partition", "offset").distinct().count()
 
 
+def test_application_reads_a_batch_once(spark, scratch_dir):
+    dim = spark.createDataFrame([("100", "north")], "province_code string, province string")
+    texts = [None, "", "no message", '{"serviceName": "other"}', "{}"]
+    records = [("topup-events", i % 2, i, None, text) for i, text in enumerate(texts)] + [("other-topic", 0, 9, None, "{}")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(record):
+        read.add(1)
+        return record
+
+    schema = "topic string, partition int, offset long, timestamp timestamp, value string"
+    app = RechargeReportApp(dim, ReportOutputs(scratch_dir))
+    app.process_batch(spark.createDataFrame(spark.sparkContext.parallelize(records, 2).map(counted), schema), 0)
+    assert rows(app.ledger(), "topic", "partition", "until_offset") == [("topup-events", 0, 5), ("topup-events", 1, 4)]
+    assert read.value == len(records)
+
+
 def test_application_keeps_a_batch_in_few_partitions(spark, scratch_dir):
     dim = spark.createDataFrame([("100", "north")], "province_code string, province string")
     records = [("topup-events", 0, i, None, "no message") for i in range(500)]
