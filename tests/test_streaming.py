@@ -155,6 +155,16 @@ def test_application_reads_a_batch_once(spark, scratch_dir):
     assert read.value == len(records)
 
 
+def test_application_stores_only_what_its_reports_read(spark, small, scratch_dir):
+    inp = RechargeInputs(spark, small)
+    batch = inp.log.unionAll(inp.log)
+    classified = RechargeReportApp(inp.dim, ReportOutputs(scratch_dir)).classify(batch)
+    assert set(classified.columns) == {*facts.FACT_COLUMNS, "value", "reject_reason", "is_notify"}
+    assert rows(facts.fact_details(classified, dedupe=False), *facts.FACT_COLUMNS) == rows(inp.facts, *facts.FACT_COLUMNS)
+    rejected = ("partition", "offset", "reject_reason")
+    assert rows(facts.rejected_records(classified, dedupe=False), *rejected) == rows(jobs.validate_recharge_records(spark, small), *rejected)
+
+
 def test_application_keeps_a_batch_in_few_partitions(spark, scratch_dir):
     dim = spark.createDataFrame([("100", "north")], "province_code string, province string")
     records = [("topup-events", 0, i, None, "no message") for i in range(500)]

stream_quarantine: keep only what the reports read of a classified batch

Symptom: The application shuffles each classified micro-batch to leave copies out, stores it, and reads it for every report. Half of that data was request ids, result codes and send times, which no report reads.
Evidence: On 1.6 million log records, stream_quarantine wrote 334 MB of shuffle, 104 MB of it for classified batches. Stored, these took 83 MB. Making and storing them after the shuffle took 9.4 CPU seconds.
Fix: These columns are dropped before the shuffle. Reports and quarantine get the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 1014 s, shuffle 3.32 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 5.42 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 4622 -> 4230 s, shuffle 18.97 -> 15.93 GB, spill 0.00 -> 0.00 GB, read 47.83 -> 31.94 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1206 -> 1200 s, shuffle 3.32 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 5.42 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -61,8 +61,9 @@ FACT_COLUMNS = (
     "duration_ms",
 )
 
-# Facts plus the record details some reports need.
-DETAIL_COLUMNS = FACT_COLUMNS + ("request_id", "result_code", "timestamp")
+# Record details some reports need besides the facts, by their names in a classification.
+RECORD_DETAILS = {"requestId": "request_id", "bussinessRst": "result_code", "timestamp": "timestamp"}
+DETAIL_COLUMNS = FACT_COLUMNS + tuple(RECORD_DETAILS.values())
 
 
 def classify_records(
@@ -179,16 +180,15 @@ def fact_details(
 
     ``on_error="quarantine"`` leaves rejected records out (see
     :func:`rejected_records`); ``"fail"`` stops the job on the first one.
-    ``dedupe`` collapses repeated deliveries of one (partition, offset).
+    ``dedupe`` collapses repeated deliveries of one (partition, offset). Details that
+    were dropped from ``classified`` are left out.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     facts = classified.where(_fact_filter(on_error)).select(
         *FACT_COLUMNS[:-1],
         F.col("duration_ms").cast("bigint").alias("duration_ms"),
-        F.col("requestId").alias("request_id"),
-        F.col("bussinessRst").alias("result_code"),
-        "timestamp",
+        *[F.col(source).alias(name) for source, name in RECORD_DETAILS.items() if source in classified.columns],
     )
     return facts.distinct() if dedupe else facts
 
