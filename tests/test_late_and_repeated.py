@@ -17,6 +17,7 @@ from topupflow.plans import io_jobs, jobs
 from topupflow.plans.backfill import run_backfill
 from topupflow.plans.inputs import RechargeInputs
 from topupflow.sources.province import load_province_dim
+from topupflow.streaming import redelivery
 from topupflow.streaming.app import RechargeReportApp, ReportOutputs
 from topupflow.streaming.books import RevenueBooks
 from topupflow.streaming.redelivery import add_to_runs, read_deliveries
@@ -116,6 +117,32 @@ def test_each_position_is_passed_on_once(spark, data_dir, scratch_dir):
     assert passed.select("partition", "offset", "value").exceptAll(whole).count() == 0 and passed.count() == whole.count()
 
 
+def test_runs_across_ranges_are_found_in_one_reading(spark, monkeypatch):
+    monkeypatch.setattr(redelivery, "RANGE", 5)
+    # Unbroken through several ranges; ending with a range; beginning with one; only a last offset; every other offset.
+    offsets = {0: range(3, 18), 1: [*range(5), *range(6, 10), 14], 2: [*range(5, 8), 9, 10, 19, 25], 3: range(0, 30, 2)}
+    rows = [(partition, offset, True) for partition, found in offsets.items() for offset in found]
+    rows += [(0, 4, False), (0, 9, False), (0, 9, False), (1, 4, False), (None, 1, True), (0, None, True)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    deliveries = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), "partition int, offset long, passed boolean")
+    want = []
+    for partition, found in offsets.items():
+        for offset in found:
+            again = rows.count((partition, offset, False))
+            if want and want[-1][0] == partition and want[-1][2] == offset - 1:
+                want[-1][2:] = [offset, want[-1][3] + 1, want[-1][4] + again]
+            else:
+                want.append([partition, offset, offset, 1, again])
+    got = redelivery.offset_runs(deliveries).collect()
+    assert sorted([r.partition, r.first_offset, r.last_offset, r.records, r.redeliveries] for r in got) == want
+    assert read.value == len(rows)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 40)), max_size=5))
 def test_runs_hold_exactly_the_offsets_read(batches):

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -67,9 +67,20 @@ def read_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def offset_runs(deliveries: DataFrame) -> DataFrame:
-    """Unbroken runs of offsets: ``partition, first_offset, last_offset, records, redeliveries``."""
+    """Unbroken runs of offsets: ``partition, first_offset, last_offset, records, redeliveries``.
+
+    Runs are first found within ranges of offsets. What is then joined across the ranges is
+    a row for each of these, not for each offset.
+    """
     each = deliveries.groupBy("partition", "offset").agg(F.count(F.when(F.col("passed"), 1)).alias("records"), F.count(F.when(~F.col("passed"), 1)).alias("redeliveries"))
-    before = each.select("partition", (F.col("offset") + 1).alias("offset"), F.lit(0).alias("starts"))
-    marked = each.join(before, ["partition", "offset"], "left").withColumn("starts", F.coalesce("starts", F.lit(1))).withColumn("range", F.floor(F.col("offset") / RANGE))
-    runs = running_sum(marked, "starts", ["partition"], "range", ["offset"]).groupBy("partition", "running")
-    return runs.agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.sum("records").alias("records"), F.sum("redeliveries").alias("redeliveries")).drop("running")
+    # The last offset of a range also stands before the next range, to show that a run goes on there.
+    ranges = F.sequence(F.floor(F.col("offset") / RANGE), F.floor((F.col("offset") + 1) / RANGE))
+    ranged = each.select("*", F.posexplode(ranges).alias("before", "range"))
+    # Offsets less their row numbers stay the same until an offset is missing.
+    unbroken = F.col("offset") - F.row_number().over(Window.partitionBy("partition", "range").orderBy("offset"))
+    own = lambda number: F.sum(F.when(F.col("before") == 0, F.col(number))).alias(number)
+    pieces = ranged.withColumn("unbroken", unbroken).groupBy("partition", "range", "unbroken").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), own("records"), own("redeliveries"), (1 - F.max("before")).alias("starts")
+    )
+    runs = running_sum(pieces, "starts", ["partition"], "range", ["first_offset"]).groupBy("partition", "running")
+    return runs.agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("records").alias("records"), F.sum("redeliveries").alias("redeliveries")).drop("running")
